@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from stowcast.functions.history import history_features
 from stowcast.functions.metrics import STANDARD_CAPACITY_CBM, capacity_status, total
 from stowcast.models.forecaster import Forecaster
-from stowcast.operators.features import add_date_features, history_columns, latest_rows
+from stowcast.operators.features import (
+    add_date_features,
+    history_columns,
+    latest_rows,
+    level_column,
+)
 from stowcast.schema import SERIES_KEYS, WEEK, predicted
 from stowcast.sources.scratch import materialize
 
@@ -51,9 +56,9 @@ def capacity_plan(
     capacity: float = STANDARD_CAPACITY_CBM,
 ) -> DataFrame:
     """Each warehouse's coming volume beside its recent level, graded against ``capacity``."""
-    target, window = volume_forecaster.target, max(volume_forecaster.features.windows)
+    target = volume_forecaster.target
     forecast = F.col(predicted(target))
-    recent = F.when(forecast.isNotNull(), F.col(f"{target}_rolling_mean_{window}"))
+    recent = F.when(forecast.isNotNull(), F.col(level_column(target, volume_forecaster.features)))
     return (
         forecast_ahead(weekly, calendar, volume_forecaster)
         .groupBy("whseid", WEEK)

@@ -23,6 +23,16 @@ def history_columns(target: str, settings: FeatureSettings) -> list[str]:
     return [f"{target}_{name}" for name in history_feature_names(settings)]
 
 
+def naive_column(target: str, settings: FeatureSettings) -> str:
+    """The feature that is the simplest forecast: the last value known a full horizon ahead."""
+    return f"{target}_lag_{settings.horizon}"
+
+
+def level_column(target: str, settings: FeatureSettings) -> str:
+    """The feature that best shows a series' recent level: its longest trailing mean."""
+    return f"{target}_rolling_mean_{max(settings.windows)}"
+
+
 def numeric_features(frame: DataFrame) -> list[str]:
     """What a model learns from besides the keys: never the week, nor that week's own measures."""
     return [name for name in frame.columns if name not in WEEKLY_COLUMNS]

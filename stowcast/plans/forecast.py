@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowcast.models.forecaster import Forecaster, load_forecaster
 from stowcast.operators.calls import CALL_KEY, call_timelines, call_verdicts, requests_of
-from stowcast.operators.features import add_date_features
+from stowcast.operators.features import add_date_features, level_column
 from stowcast.parallel import run_together
 from stowcast.plans.inputs import read_calendar
 from stowcast.schema import HORIZON, predicted
@@ -68,9 +68,7 @@ def answer_calls(
     for forecaster in forecasters:
         rows = forecaster.predict(rows)
     recent_levels = [
-        F.col(f"{target}_rolling_mean_{max(settings.windows)}").alias(
-            f"recent_{target.removeprefix('total_')}"
-        )
+        F.col(level_column(target, settings)).alias(f"recent_{target.removeprefix('total_')}")
         for target, settings in features.items()
     ]
     forecasts = rows.select(

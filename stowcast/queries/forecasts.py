@@ -11,7 +11,7 @@ from stowcast.models import evaluation, outlook
 from stowcast.models.forecaster import Forecaster, fit_forecaster, load_forecaster
 from stowcast.operators import calls
 from stowcast.operators.accuracy import scored_rows
-from stowcast.operators.features import stack_targets
+from stowcast.operators.features import naive_column, stack_targets
 from stowcast.operators.splits import split_by_time
 from stowcast.parallel import run_together
 from stowcast.plans import end_to_end
@@ -137,7 +137,7 @@ def train_from_stored_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     train(spark, settings)
     predictions = {
         target: stored_predictions(spark, target, settings).withColumnRenamed(
-            evaluation.naive_column(target, settings.features), "lag_1"
+            naive_column(target, settings.features), "lag_1"
         )
         for target in settings.model.targets
     }
