@@ -1 +1,5 @@
-"""Column expressions: cell parsing, date arithmetic, history features, metrics and grades."""
+"""Column expressions: cell parsing, date arithmetic, history features, metrics and grades.
+
+Building a large expression takes hundreds of calls into the JVM. Columns are immutable, so
+operators cache those that every job and every batch of a stream would otherwise build again.
+"""

@@ -46,6 +46,13 @@ def normalize_key(text: Column) -> Column:
     return F.upper(F.when(bare, text).otherwise(strip(text)))
 
 
+def parse_key(text: Column) -> Column:
+    """A normalised key, or null for a missing-value word."""
+    # Testing the words outside of the normalisation keeps the generated code small enough for
+    # the JVM to compile: Spark repeats an argument's code wherever the argument is used.
+    return F.when(~text.isin(*MISSING_WORDS), normalize_key(text))
+
+
 def finite_or_null(number: Column) -> Column:
     """Null for NaN and the infinities."""
     return F.when(F.abs(number) <= sys.float_info.max, number)

@@ -84,10 +84,10 @@ def recursive_forecast(
     if settings.horizon != 1 or steps < 1:
         raise ValueError("A recursive forecast needs a one-week model and at least one step")
     shown = [WEEK, *history_columns(target, settings), predicted(target)]
-    extended = F.slice(F.array_prepend("recent", F.col(predicted(target))), 1, settings.history_rows)
+    depth = settings.history_rows
+    extended = F.slice(F.array_prepend("recent", F.col(predicted(target))), 1, depth)
 
-    series = _active_series(weekly, target, settings.history_rows)
-    series = series.where(F.size("recent") == settings.history_rows)
+    series = _active_series(weekly, target, depth).where(F.size("recent") == depth)
     forecasts = None
     for step in range(1, steps + 1):
         scored = materialize(_forecast_step(series, calendar, forecaster))

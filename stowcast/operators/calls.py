@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stowcast.errors import require_columns
 from stowcast.functions.cells import date_of, finite_or_null, normalize_key, number_of
+from stowcast.functions.conditions import all_present
 from stowcast.functions.dates import is_monday
-from stowcast.functions.history import all_present
 from stowcast.operators.features import windowed_history
 from stowcast.operators.joins import broadcast_if_small
 from stowcast.schema import MEASURES, SERIES_KEYS, WEEK, WEEKLY_KEY
@@ -25,12 +25,12 @@ _CALL_SERIES = ("call_id", *SERIES_KEYS)
 
 
 def _typed(rows: DataFrame, *measures: str) -> DataFrame:
-    """Typed weeks and measures and normalised keys; what is no date or finite number is null."""
+    """The rows with typed weeks and measures; what is no date or finite number is null."""
     require_columns(rows.columns, (*CALL_KEY, *measures), "the forecast calls")
     return rows.select(
         "call_id",
         date_of(rows, WEEK).alias(WEEK),
-        *(normalize_key(F.col(key).cast("string")).alias(key) for key in SERIES_KEYS),
+        *(F.col(key).cast("string") for key in SERIES_KEYS),
         *(finite_or_null(number_of(rows, name)).alias(name) for name in measures),
     )
 
@@ -47,6 +47,7 @@ def _slots(history: DataFrame, requests: DataFrame) -> DataFrame:
     asked = _typed(requests).withColumn("is_request", F.lit(True))
     return (
         rows.unionByName(asked, allowMissingColumns=True)
+        .withColumns({key: normalize_key(F.col(key)) for key in SERIES_KEYS})
         .groupBy(*CALL_KEY)
         .agg(
             F.count_if(~F.col("is_request")).alias("history_rows"),

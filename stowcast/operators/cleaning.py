@@ -1,8 +1,7 @@
 """From raw shipment lines to one typed row per shipment, and an account of what was lost."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,12 @@ from stowcast.functions.cells import (
     column,
     finite_or_null,
     is_text,
-    normalize_key,
     null_if_missing,
-    number_of,
-    ship_time_of,
+    parse_key,
+    parse_number,
+    parse_ship_time,
 )
+from stowcast.functions.conditions import any_of
 from stowcast.schema import MEASURES, SERIES_KEYS, SHIP_DATE, SHIPMENT_KEY, SOURCE_FILE
 
 REJECTION_REASONS = ("missing", "blank_key", "negative")
@@ -46,23 +46,25 @@ def null_missing_words(table: DataFrame) -> DataFrame:
     return table.withColumns({name: null_if_missing(column(name)) for name in texts})
 
 
+@cache
+def _typed_value(header: str, is_text_column: bool) -> Column:
+    """The typed value of one of the six core columns, under its normalised name."""
+    name, cell = normalize_header(header), column(header)
+    if name in SERIES_KEYS:
+        value = parse_key(cell.cast("string"))
+    elif name == SHIP_DATE:
+        value = parse_ship_time(cell) if is_text_column else cell.cast("timestamp_ntz")
+    else:
+        value = parse_number(cell) if is_text_column else finite_or_null(cell.try_cast("double"))
+    return value.alias(name)
+
+
 def _with_typed_values(lines: DataFrame) -> DataFrame:
     """The lines as they are, plus the struct ``typed`` of their six parsed values."""
     spelled = {normalize_header(name): name for name in lines.columns}
     require_columns(spelled, SHIPMENT_KEY, "the shipment lines")
-
-    def key(name: str) -> Column:
-        return normalize_key(null_if_missing(column(name).cast("string")))
-
-    def measure(name: str) -> Column:
-        number = number_of(lines, name)
-        return number if is_text(lines, name) else finite_or_null(number)
-
-    typed = F.struct(
-        ship_time_of(lines, spelled[SHIP_DATE]).alias(SHIP_DATE),
-        *(key(spelled[name]).alias(name) for name in SERIES_KEYS),
-        *(measure(spelled[name]).alias(name) for name in MEASURES),
-    )
+    headers = [spelled[name] for name in SHIPMENT_KEY]
+    typed = F.struct(*(_typed_value(header, is_text(lines, header)) for header in headers))
     # Catalyst copies a projection's expressions into every filter on it, which would parse each
     # cell several times. It leaves a generator alone, so this one-element explode parses once.
     return lines.withColumn("typed", F.explode(F.array(typed)))
@@ -78,11 +80,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     return _with_typed_values(named).select("typed.*", *extras)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one of the conditions is."""
-    return reduce(operator.or_, conditions)
-
-
+@cache
 def rejection_reason() -> Column:
     """The first of ``REJECTION_REASONS`` that applies to a typed line; null for a sound line."""
     return (
@@ -116,7 +114,8 @@ def _collapse_repeats(typed: DataFrame, *also_by: str) -> DataFrame:
     and amounts, so neither a much-resent line nor a large series makes a hot partition.
     """
     keys = [*SHIPMENT_KEY, *also_by]
-    extras = sorted((name for name in typed.columns if name not in keys), key=SOURCE_FILE.__ne__)
+    extras = [name for name in typed.columns if name not in keys]
+    extras.sort(key=lambda name: name != SOURCE_FILE)
     first = F.min(F.struct(*map(column, extras))).alias("first")
     shipments = typed.groupBy(*keys).agg(first, F.count("*").alias("copies"))
     return shipments.select(*keys, "first.*", "copies")
@@ -174,9 +173,8 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
     A shipment counts as kept in the smallest file that holds it. Two grouping sets give both
     the tallies per file and that file per shipment from one scan and one large shuffle.
     """
-    judged = type_lines(lines).select(
-        *SHIPMENT_KEY, SOURCE_FILE, F.col(SOURCE_FILE).alias("file"), rejection_reason().alias("reason")
-    )
+    typed = type_lines(lines).select(*SHIPMENT_KEY, SOURCE_FILE)
+    judged = typed.withColumns({"file": F.col(SOURCE_FILE), "reason": rejection_reason()})
     groups = judged.groupingSets(
         [["reason", "file"], ["reason", *SHIPMENT_KEY]], "reason", "file", *SHIPMENT_KEY
     ).agg(

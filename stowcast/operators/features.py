@@ -5,14 +5,16 @@ weekly table has at most one row per series and week, which bounds every window
 the series with the most shipments is no larger here than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowcast.functions.conditions import all_present
 from stowcast.functions.dates import calendar_parts
-from stowcast.functions.history import all_present, history_feature_names, history_features
+from stowcast.functions.history import history_feature_names, history_features
 from stowcast.operators.holidays import add_holiday_features
 from stowcast.schema import HORIZON, MEASURES, SERIES_KEYS, WEEK, WEEKLY_COLUMNS
 from stowcast.settings import FeatureSettings
@@ -48,9 +50,10 @@ def add_date_features(table: DataFrame, calendar: DataFrame) -> DataFrame:
     return add_holiday_features(add_calendar_features(table), calendar)
 
 
+@cache
 def windowed_history(
-    target: str, settings: FeatureSettings, keys: Sequence[str] = SERIES_KEYS
-) -> dict[str, Column]:
+    target: str, settings: FeatureSettings, keys: tuple[str, ...] = SERIES_KEYS
+) -> Mapping[str, Column]:
     """A target's history features by column name. Offsets count rows; gaps are not filled."""
     series = Window.partitionBy(*keys).orderBy(WEEK)
     features = history_features(lambda rows: F.lag(target, rows).over(series), settings)

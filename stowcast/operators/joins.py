@@ -1,4 +1,6 @@
-"""Choosing between a broadcast and a shuffled join."""
+"""Joins that broadcast a side only once its rows are counted, and shuffle otherwise."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +15,19 @@ def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
     """
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+
+
+def unseen_rows(
+    incoming: DataFrame, row_count: int, stored: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """The counted ``incoming`` rows whose key is not in ``stored``, which holds each key once.
+
+    An anti-join can only broadcast the stored side, which is the large one. So a small
+    increment is sent to the stored rows first, and only its matches, which cannot outnumber it,
+    come back. The stored rows are then scanned but never shuffled.
+    """
+    columns = list(key)
+    known = stored.select(columns)
+    if row_count <= MAX_BROADCAST_ROWS:
+        known = known.join(F.broadcast(incoming.select(columns)), columns, "left_semi")
+    return incoming.join(broadcast_if_small(known, row_count), columns, "left_anti")

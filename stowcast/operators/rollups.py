@@ -32,14 +32,18 @@ def validated_weekly_series(
     the weekly rows and never the far larger shipment table. ``cleaned`` is taken to be free of
     repeats, as :func:`~stowcast.operators.cleaning.clean_shipments` leaves it.
     """
-    row_rules = rules.shipment_row_rules() if check_shipments else {}
-    violations = [count.alias(name) for name, count in row_rules.items()]
-    weekly = materialize(weekly_series(cleaned, *more_aggregates, *violations))
-    if row_rules:
-        totals = {name: F.sum(name) for name in row_rules}
-        rules.enforce(rules.count_violations(weekly, totals), "cleaned table")
-    rules.enforce(rules.check_weekly(weekly, min_span_days, known_unique=True), "weekly table")
-    return weekly.drop(*row_rules)
+    faults = rules.shipment_faults() if check_shipments else {}
+    fault_counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
+    weekly = materialize(weekly_series(cleaned, *more_aggregates, *fault_counts))
+
+    weekly_rules = rules.weekly_rules(WEEK, min_span_days, known_unique=True)
+    in_shipments, in_weeks = weekly.agg(
+        F.struct(*(F.sum(name).alias(name) for name in faults)),
+        F.struct(*(count.alias(name) for name, count in weekly_rules.items())),
+    ).first()
+    rules.enforce(in_shipments.asDict(), "cleaned table")
+    rules.enforce(in_weeks.asDict(), "weekly table")
+    return weekly.drop(*faults)
 
 
 def monthly_totals(table: DataFrame, date_column: str, *by: str) -> DataFrame:

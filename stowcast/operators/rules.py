@@ -1,18 +1,19 @@
 """The rules that cleaned and weekly tables must keep before anything is built on them.
 
 Each check is one aggregate pass and yields ``position, rule_name, violations, stops_run``.
-:func:`enforce` is the strict form, which raises for the first rule that is broken.
+The ``require_*`` functions are the strict forms, which raise for the first rule that is broken.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowcast.errors import InvalidDataError, require_columns
 from stowcast.functions.cells import date_of
+from stowcast.functions.conditions import all_present, any_of
 from stowcast.functions.dates import is_monday
-from stowcast.operators.cleaning import any_of
 from stowcast.schema import (
     MEASURES,
     SERIES_KEYS,
@@ -29,58 +30,65 @@ PLACEHOLDER_KEYS = ("", "nan", "NaN", "NAN")
 ONE_YEAR_DAYS = 365
 
 
-def _negative_measure() -> Column:
-    return F.count_if(any_of(F.col(name).try_cast("double") < 0 for name in MEASURES))
+def _has_negative_measure() -> Column:
+    return any_of(F.col(name).try_cast("double") < 0 for name in MEASURES)
 
 
-def _surplus_rows(key: Sequence[str]) -> Column:
-    # Inside a struct, nulls compare as equal instead of being skipped.
-    return F.count("*") - F.count_distinct(F.struct(*key))
-
-
-def shipment_row_rules() -> dict[str, Column]:
-    """Violation counts of the cleaned table's rules that concern single rows."""
-    null_value = any_of(F.isnull(name) for name in (SHIP_DATE, *SERIES_KEYS))
-    placeholder = any_of(F.col(name).isin(*PLACEHOLDER_KEYS) for name in SERIES_KEYS)
+@cache
+def shipment_faults() -> Mapping[str, Column]:
+    """Per rule of the cleaned table that concerns single rows: whether a row breaks it."""
     return {
-        "null_date_or_key": F.count_if(null_value),
-        "placeholder_key": F.count_if(placeholder),
-        "negative_measure": _negative_measure(),
+        "null_date_or_key": ~all_present([SHIP_DATE, *SERIES_KEYS]),
+        "placeholder_key": any_of(F.col(name).isin(*PLACEHOLDER_KEYS) for name in SERIES_KEYS),
+        "negative_measure": _has_negative_measure(),
     }
 
 
 def check_cleaned(cleaned: DataFrame) -> DataFrame:
-    """The violations of the four rules of a cleaned shipment table."""
+    """The violations of the four rules of a cleaned shipment table.
+
+    Rows are grouped as cleaning groups them, so checking its result takes no second shuffle.
+    """
     require_columns(cleaned.columns, SHIPMENT_KEY, "the cleaned table")
-    rules = shipment_row_rules() | {"duplicate_rows": _surplus_rows(SHIPMENT_KEY)}
-    return count_violations(cleaned, rules)
+    copies = F.col("count")
+    rows = {name: F.when(fault, copies) for name, fault in shipment_faults().items()}
+    rows["duplicate_rows"] = copies - 1
+    totals = {name: F.sum(count) for name, count in rows.items()}
+    return count_violations(cleaned.groupBy(*SHIPMENT_KEY).count(), totals)
 
 
-def check_weekly(
-    weekly: DataFrame, min_span_days: int = 0, *, known_unique: bool = False
-) -> DataFrame:
-    """The violations of the seven rules of a weekly table, whose weeks may be dates or text.
+@cache
+def weekly_rules(week_column: str, min_span_days: int, known_unique: bool) -> Mapping[str, Column]:
+    """Per rule of a weekly table: its number of violations, as an aggregate.
 
-    ``known_unique`` spares the shuffle for a table that was just grouped by week and series.
+    ``week_column`` holds the weeks as dates. ``known_unique`` spares the shuffle that finds
+    repeated keys, for a table that was just grouped by week and series.
     """
-    require_columns(weekly.columns, WEEKLY_COLUMNS, "the weekly table")
-    week = F.col("parsed_week")
-    span = F.coalesce(F.datediff(F.max(week), F.min(week)), F.lit(0))
-    rules = {
+    week = F.col(week_column)
+    # Inside a struct, nulls compare as equal instead of being skipped.
+    surplus = F.count("*") - F.count_distinct(F.struct(*WEEKLY_KEY))
+    return {
         "empty_table": F.count("*") == 0,
         "unparseable_week": F.count_if(week.isNull()),
         "not_monday": F.count_if(~is_monday(week)),
-        "negative_measure": _negative_measure(),
-        "duplicate_key": F.lit(0) if known_unique else _surplus_rows(WEEKLY_KEY),
-        "short_span": span < min_span_days,
-        "null_key": F.count_if(any_of(F.isnull(name) for name in SERIES_KEYS)),
+        "negative_measure": F.count_if(_has_negative_measure()),
+        "duplicate_key": F.lit(0) if known_unique else surplus,
+        "short_span": F.zeroifnull(F.datediff(F.max(week), F.min(week))) < min_span_days,
+        "null_key": F.count_if(~all_present(SERIES_KEYS)),
     }
-    return count_violations(weekly.withColumn("parsed_week", date_of(weekly, WEEK)), rules)
+
+
+def check_weekly(weekly: DataFrame, min_span_days: int = 0) -> DataFrame:
+    """The violations of the seven rules of a weekly table, whose weeks may be dates or text."""
+    require_columns(weekly.columns, WEEKLY_COLUMNS, "the weekly table")
+    parsed = weekly.withColumn("parsed_week", date_of(weekly, WEEK))
+    return count_violations(parsed, weekly_rules("parsed_week", min_span_days, known_unique=False))
 
 
 def count_violations(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule, given each rule's number of violations as an aggregate."""
-    counts = table.agg(F.array(*(rule.cast("long") for rule in rules.values())).alias("counts"))
+    numbers = [F.zeroifnull(rule.cast("long")) for rule in rules.values()]
+    counts = table.agg(F.array(*numbers).alias("counts"))
     first_broken = F.array_position(F.transform("counts", lambda count: count > 0), True)
     position = F.col("pos") + 1
     return counts.select(first_broken.alias("first_broken"), F.posexplode("counts")).select(
@@ -91,22 +99,24 @@ def count_violations(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame
     )
 
 
-def enforce(violations: DataFrame, subject: str) -> None:
-    """Raise ``InvalidDataError`` for the first broken rule in the result of a check."""
-    broken = violations.where("stops_run").first()
-    if broken:
-        raise InvalidDataError(
-            f"The {subject} breaks the rule {broken.rule_name} (violations: {broken.violations})"
-        )
+def enforce(violations: Mapping[str, int | None], subject: str) -> None:
+    """Raise ``InvalidDataError`` for the first rule that has violations."""
+    for rule, count in violations.items():
+        if count:
+            raise InvalidDataError(f"The {subject} breaks the rule {rule} (violations: {count:d})")
+
+
+def _by_rule(checked: DataFrame) -> dict[str, int]:
+    return {row.rule_name: row.violations for row in sorted(checked.collect())}
 
 
 def require_cleaned(cleaned: DataFrame) -> DataFrame:
     """The table itself if it keeps all rules of a cleaned table."""
-    enforce(check_cleaned(cleaned), "cleaned table")
+    enforce(_by_rule(check_cleaned(cleaned)), "cleaned table")
     return cleaned
 
 
 def require_weekly(weekly: DataFrame, min_span_days: int = 0) -> DataFrame:
     """The table itself if it keeps all rules of a weekly table."""
-    enforce(check_weekly(weekly, min_span_days), "weekly table")
+    enforce(_by_rule(check_weekly(weekly, min_span_days)), "weekly table")
     return weekly

@@ -6,10 +6,13 @@ selective list, or under its months if it has no list, and each row looks up its
 brand, category and month. The join is an equi-join that only meets views which may match.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowcast.functions.dates import MONTH_STARTS
+from stowcast.functions.metrics import STANDARD_CAPACITY_CBM
 from stowcast.schema import WEEK
 
 # Each series key and the view's list for it, the most selective first.
@@ -17,35 +20,58 @@ _LISTS = {"whseid": "warehouses", "brand": "brands", "category": "categories"}
 _ANCHOR = ["anchor_column", "anchor_value"]
 
 
-def _anchor(name: str, value: Column) -> Column:
-    return F.struct(F.lit(name).alias("anchor_column"), value.alias("anchor_value"))
+def select_by_views(table: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per view and row of ``table`` that it selects, with ``view_id`` in front.
+
+    Lists match exact text; a null list means all and an empty one none. The week range includes
+    both ends. Spark broadcasts the views while their files are small, and shuffles otherwise.
+    """
+    filed = views.select("view_id", "week_from", "week_to", *_filing())
+    candidates = table.select("*", _anchors_of_row()).join(filed, _ANCHOR)
+    return candidates.where(_is_selected()).select("view_id", *table.columns)
+
+
+def whole_network_view(weekly: DataFrame, capacity: float = STANDARD_CAPACITY_CBM) -> DataFrame:
+    """A table of one view that selects every series and week of ``weekly``."""
+    return weekly.agg(
+        F.lit(1).cast("bigint").alias("view_id"),
+        F.lit("Whole network").alias("view_name"),
+        *(F.lit(None).cast("array<string>").alias(name) for name in _LISTS.values()),
+        F.min(WEEK).alias("week_from"),
+        F.max(WEEK).alias("week_to"),
+        F.lit(float(capacity)).alias("cbm_capacity"),
+    )
 
 
-def _file_views(views: DataFrame) -> DataFrame:
-    """One row per view and value that it is filed under, with the conditions left to test."""
+@cache
+def _filing() -> tuple[Column, ...]:
+    """One row per value that a view is filed under, with the lists that are left to test."""
     first, last = (MONTH_STARTS.number(F.col(end)) for end in ("week_from", "week_to"))
     months = F.sequence(first, last).cast("array<string>")
-    chosen = F.coalesce(*(F.when(F.isnotnull(name), key) for key, name in _LISTS.items()), F.lit(WEEK))
-    return views.select(
-        "view_id",
-        "week_from",
-        "week_to",
+    listed_keys = [F.when(F.isnotnull(name), key) for key, name in _LISTS.items()]
+    chosen = F.coalesce(*listed_keys, F.lit(WEEK))
+    return (
         chosen.alias("anchor_column"),
         F.explode(F.array_distinct(F.coalesce(*_LISTS.values(), months))).alias("anchor_value"),
         *(F.when(chosen != key, F.col(name)).alias(name) for key, name in _LISTS.items()),
     )
 
 
-def select_by_views(table: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per view and row of ``table`` that it selects, with ``view_id`` in front.
-
-    Lists match exact text; a null list means all and an empty one none. The week range includes
-    both ends. Spark broadcasts the views while their files are small, and shuffles otherwise.
-    """
+@cache
+def _anchors_of_row() -> Column:
+    """The four places under which a view that selects the row may be filed."""
     month = MONTH_STARTS.number(F.col(WEEK)).cast("string")
-    anchors = F.array(*(_anchor(key, F.col(key)) for key in _LISTS), _anchor(WEEK, month))
-    matches = F.col(WEEK).between(F.col("week_from"), F.col("week_to"))
+    values = {key: F.col(key) for key in _LISTS} | {WEEK: month}
+    anchors = [
+        F.struct(F.lit(name).alias("anchor_column"), value.alias("anchor_value"))
+        for name, value in values.items()
+    ]
+    return F.inline(F.array(*anchors))
+
+
+@cache
+def _is_selected() -> Column:
+    selected = F.col(WEEK).between(F.col("week_from"), F.col("week_to"))
     for key, name in _LISTS.items():
-        matches &= F.isnull(name) | F.array_contains(name, F.col(key))
-    candidates = table.select("*", F.inline(anchors)).join(_file_views(views), _ANCHOR)
-    return candidates.where(matches).select("view_id", *table.columns)
+        selected &= F.isnull(name) | F.array_contains(name, F.col(key))
+    return selected

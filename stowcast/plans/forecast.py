@@ -32,7 +32,12 @@ class Answers:
 def forecast(
     history: DataFrame, requests: DataFrame, settings: Settings, models_folder: str | None = None
 ) -> Answers:
-    """Load the saved models, answer the calls, and store the forecasts and the rejections."""
+    """Load the saved models, answer the calls, and store the forecasts and the rejections.
+
+    If neither table has a ``call_id``, all their rows form one call.
+    """
+    if "call_id" not in (*history.columns, *requests.columns):
+        history, requests = (rows.withColumn("call_id", F.lit(1)) for rows in (history, requests))
     spark, paths = history.sparkSession, settings.paths
     load = partial(load_forecaster, spark, models_folder or paths.models)
     forecasters = run_together(spark, [partial(load, target) for target in settings.model.targets])

@@ -69,7 +69,7 @@ def refresh_planning_tables(
 
 
 def export_chart_tables(cleaned: DataFrame, quantity: DataFrame, paths: Paths) -> DataFrame:
-    """Overwrite one table per standard chart, and return them as ``chart, label, series, quantity``.
+    """Overwrite one table per standard chart; return them as ``chart, label, series, quantity``.
 
     The two shipment charts share one pass over the cleaned rows.
     """

@@ -43,6 +43,13 @@ def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return holidays.add_season_type(holidays.add_holiday_features(weeks, calendar))
 
 
+def builtin_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly row's holiday features by the built-in calendar, which jobs fall back on."""
+    weeks = weekly_demand(spark, data_dir).select(*WEEKLY_KEY)
+    calendar = holidays.builtin_calendar(spark)
+    return holidays.add_season_type(holidays.add_holiday_features(weeks, calendar))
+
+
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weekly row's earlier quantities and their latest change."""
     history = features.windowed_history("total_qty", STANDARD.features)

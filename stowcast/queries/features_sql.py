@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`stowcast.queries.features`."""
 
+from stowcast.operators.holidays import VIETNAM_HOLIDAYS
 from stowcast.queries.shipments_sql import KEYS, WEEKLY_SERIES
 
 SPLIT = "DATE '2025-03-17'"
@@ -76,6 +77,15 @@ SELECT *, if(is_holiday_season = 1, 'peak_season', 'non_peak') AS season_type
 FROM (SELECT week_start, {KEYS}, {_HOLIDAYS} FROM weekly_demand)
 """
 
+_BUILTIN_HOLIDAYS = ", ".join(
+    f"('{name}', DATE '{day}', {run_up})" for name, run_up, days in VIETNAM_HOLIDAYS for day in days
+)
+
+BUILTIN_HOLIDAY_FEATURES = f"""
+WITH holiday_calendar (holiday_name, holiday_date, pre_window_days) AS (VALUES {_BUILTIN_HOLIDAYS})
+{HOLIDAY_FEATURES}
+"""
+
 LAG_FEATURES = f"""
 SELECT week_start, {KEYS}, total_qty,
     {_lags("total_qty", (1, 2, 4, 8, 12), "total_qty_")}, {_change(1, 2, "total_qty_")}

@@ -99,7 +99,8 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     train_rows, rows = split_by_time(frame, STANDARD.validation.split_date)
     fitted = fit_forecaster(train_rows, target, STANDARD)
     fitted.save(spark, folder)
-    versions = {"predicted_before": fitted, "predicted_after": load_forecaster(spark, folder, target)}
+    loaded = load_forecaster(spark, folder, target)
+    versions = {"predicted_before": fitted, "predicted_after": loaded}
     for name, forecaster in versions.items():
         rows = forecaster.predict(rows).withColumnRenamed(predicted(target), name)
     return rows.select(*WEEKLY_KEY, target, f"{target}_lag_1", *versions)

@@ -42,6 +42,11 @@ def monthly_by_week_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.monthly_totals(_selected_history(spark, data_dir), WEEK, "view_id")
 
 
+def view_brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view's brands, ranked by the quantity that they shipped in its weeks."""
+    return rollups.brand_mix(_selected_history(spark, data_dir), "view_id")
+
+
 def history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's weekly history, newest first."""
     return planning.history_listing(_selected_history(spark, data_dir))

@@ -35,6 +35,14 @@ SELECT view_id, date_trunc('month', week_start)::DATE AS month_start,
 FROM ({_HISTORY}) GROUP BY ALL
 """
 
+VIEW_BRAND_MIX = f"""
+SELECT *, row_number() OVER (PARTITION BY view_id ORDER BY total_qty DESC, brand) AS position
+FROM (
+    SELECT view_id, brand, sum(total_qty) AS total_qty, sum(total_cbm) AS total_cbm
+    FROM ({_HISTORY}) GROUP BY ALL
+)
+"""
+
 HISTORY_LISTING = f"""
 SELECT view_id,
     row_number() OVER (PARTITION BY view_id ORDER BY week_start DESC, {KEYS}) AS position,

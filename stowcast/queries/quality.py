@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowcast.functions.cells import date_of
+from stowcast.functions.dates import DAILY
 from stowcast.operators import outliers, profiles, quality, rules
-from stowcast.operators.cleaning import null_missing_words
+from stowcast.operators.cleaning import null_missing_words, sound_lines
 from stowcast.operators.quality_suite import analyze_table
 from stowcast.plans.analyze import analyze
 from stowcast.queries.presets import STANDARD, job_settings
 from stowcast.queries.shipments import LINE_COLUMNS, raw_lines
-from stowcast.schema import MEASURES, SERIES_KEYS, WEEK, WEEKLY_KEY
+from stowcast.schema import MEASURES, SERIES_KEYS, SHIP_DATE, WEEK, WEEKLY_KEY
 from stowcast.settings import QualitySettings
 from stowcast.sources.tables import load_table, table_path
 
@@ -100,6 +101,12 @@ def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.date_gaps(uploads, date_of(uploads, WEEK), SERIES_KEYS)
 
 
+def idle_warehouse_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap check by day: on how many days each warehouse shipped nothing that can be used."""
+    shipped = sound_lines(raw_lines(spark, data_dir))
+    return quality.date_gaps(shipped, F.col(SHIP_DATE), ["whseid"], DAILY)
+
+
 def non_monday_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded rows whose week does not start on a Monday."""
     return quality.non_monday_rows(_uploads(spark, data_dir).select(*WEEKLY_KEY), WEEK)

@@ -3,6 +3,7 @@
 from stowcast.queries.shipments_sql import (
     KEYS,
     RAW_CELLS,
+    SOUND_LINES,
     WEEKLY_SERIES,
     number,
     present,
@@ -167,6 +168,17 @@ SELECT {KEYS}, count(*) AS missing_periods, min(day) AS first_missing_date
 FROM ({_MISSING_MONDAYS}) GROUP BY ALL
 """
 
+IDLE_WAREHOUSE_DAYS = f"""
+WITH shipped AS (SELECT DISTINCT whseid, ship_date::DATE AS day FROM ({SOUND_LINES}))
+SELECT whseid, count(*) AS missing_periods, min(day) AS first_missing_date
+FROM (
+    SELECT whseid, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM shipped GROUP BY whseid
+    EXCEPT FROM shipped
+)
+GROUP BY whseid
+"""
+
 NON_MONDAY_ROWS = f"""
 SELECT day AS week_start, {KEYS}, isodow(day)::INT AS iso_weekday,
     date_trunc('week', day)::DATE AS previous_monday

@@ -9,7 +9,7 @@ from stowcast.operators import cleaning, outliers, profiles, rollups, rules
 from stowcast.plans.shipment_store import ShipmentStore
 from stowcast.queries.presets import job_settings
 from stowcast.schema import MEASURES, SHIP_DATE, SHIPMENT_KEY, SOURCE_FILE
-from stowcast.sources.tables import load_table, store_table
+from stowcast.sources.tables import load_table, spread, store_table
 
 LINE_COLUMNS = ("actualshipdate", "category", "whseid", "brand", *MEASURES)
 INCREMENT_START = datetime(2025, 10, 1, tzinfo=UTC)
@@ -27,12 +27,17 @@ def type_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete, non-negative shipment once, with the first file that held it."""
-    return cleaning.clean_shipments(raw_lines(spark, data_dir))
+    return cleaning.clean_shipments(spread(raw_lines(spark, data_dir)))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: how many lines were kept, and how many were lost for each reason."""
-    return cleaning.cleaning_audit(raw_lines(spark, data_dir))
+    return cleaning.cleaning_audit(spread(raw_lines(spark, data_dir)))
+
+
+def cleaning_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account that preprocessing logs: all lines read, lost per reason, kept and undated."""
+    return cleaning.ledger_totals(cleaning.cleaning_ledger(spread(raw_lines(spark, data_dir))))
 
 
 def rejected_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +48,12 @@ def rejected_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments that were delivered more than once, which cleaning collapses."""
-    return cleaning.duplicate_shipments(raw_lines(spark, data_dir))
+    return cleaning.duplicate_shipments(spread(raw_lines(spark, data_dir)))
 
 
 def validate_clean_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the cleaned table's rules, before and after cleaning."""
-    lines = raw_lines(spark, data_dir)
+    lines = spread(raw_lines(spark, data_dir))
 
     def check(stage: str, rows: DataFrame) -> DataFrame:
         return rules.check_cleaned(rows).select(F.lit(stage).alias("stage"), "*")

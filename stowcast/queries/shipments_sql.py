@@ -72,6 +72,12 @@ FROM (
 GROUP BY ALL
 """
 
+CLEANING_TOTALS = f"""
+SELECT sum(COLUMNS('.*_rows'))::BIGINT,
+    (SELECT count(*) FROM ({TYPED_LINES}) WHERE ship_date IS NULL) AS unparseable_dates
+FROM ({CLEANING_AUDIT})
+"""
+
 REJECTED_LINES = f"""
 SELECT source_file, line.actualshipdate AS actualshipdate, line.category AS category,
     line.whseid AS whseid, line.brand AS brand, line.total_qty AS total_qty,

@@ -36,10 +36,17 @@ class Paths:
     def report(self, name: str) -> str:
         return f"{self.output}/reports/{name}"
 
+    def export(self, name: str) -> str:
+        return f"{self.output}/exports/{name}"
+
     @property
     def models(self) -> str:
         return f"{self.output}/models"
 
+    @property
+    def run_history(self) -> str:
+        return f"{self.output}/runs"
+
     @property
     def analysis_document(self) -> str:
         return self.report("analysis.json")

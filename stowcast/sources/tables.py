@@ -53,11 +53,28 @@ def read_table(spark: SparkSession, path: str, schema: str, optional: bool = Fal
     return spark.read.schema(struct).parquet(path).to(struct)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table that was just read out to all cores, if its splits would leave most idle.
+
+    Parsing text costs more than moving it, and a gzip file or a single row group is one task.
+    Input of any real size has more splits than there are cores, and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of the table at ``path`` ran to its end."""
     return files.exists(spark, f"{path}/{_MARKER}")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a table that a job stored. An absent or half-written one is an error."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"There is no complete table at {path}")
+    return spark.read.parquet(path, mergeSchema=True).drop(_LOAD)
+
+
 def _write(table: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
