@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowcast.schema import WEEK
+
 YEAR_END_MONTHS = (11, 12)
 
 # Months that count as peak season when no holiday calendar is at hand.
@@ -14,6 +16,16 @@ PEAK_MONTHS = (1, 2, 9, 12)
 _A_MONDAY = date(2001, 1, 1)
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``F.lit`` refuses years before 1000, which a mistyped ship date can have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def week_before(day: date) -> Column:
+    """Whether a row's week starts before ``day``."""
+    return F.col(WEEK) < date_literal(day)
+
+
 def monday_of(moment: Column) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(moment.cast("date"), "week")
@@ -51,11 +63,11 @@ class EveryDays:
 
     def number(self, day: Column) -> Column:
         """The running number of the last expected date on or before ``day``."""
-        return F.floor(F.datediff(day, F.lit(self.anchor)) / self.step)
+        return F.floor(F.datediff(day, date_literal(self.anchor)) / self.step)
 
     def day(self, number: Column) -> Column:
         """The expected date with this running number."""
-        return F.date_add(F.lit(self.anchor), (number * self.step).cast("int"))
+        return F.date_add(date_literal(self.anchor), (number * self.step).cast("int"))
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,6 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stowcast.operators.joins import broadcast_if_small
 from stowcast.operators.ranking import with_position
@@ -23,6 +22,9 @@ from stowcast.sources.tables import read_table, write_table
 FEATURES = "features"
 SLOT_COLUMNS = tuple(f"{key}_slot" for key in SERIES_KEYS)
 
+# The code by which Spark's vector type marks a sparse vector.
+_SPARSE = 0
+
 
 def _key_values(rows: DataFrame, *kept: str) -> DataFrame:
     """One row per row and key: ``key``, its place in ``SERIES_KEYS``, and its ``value``."""
@@ -133,21 +135,22 @@ ENCODERS = {encoder.kind: encoder for encoder in (CategoryEncoder, IndicatorEnco
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An ML vector from its parts.
 
-    Spark has no cast to the vector type, but its JSON reader can produce one. ``OneHotEncoder``
-    would do too, but it describes every slot in the schema, which a large vocabulary overflows.
+    Spark has no cast to the vector type, so the parts pass unchanged through an Arrow function
+    that declares it. ``OneHotEncoder`` describes every slot in the schema, which a large
+    vocabulary overflows.
     """
     parts = F.struct(
-        F.lit(0).alias("type"),
+        F.lit(_SPARSE).cast("byte").alias("type"),
         F.lit(size).alias("size"),
         indices.alias("indices"),
         values.alias("values"),
     )
-    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
+    return F.arrow_udf(lambda batch: batch, VectorUDT())(parts)
 
 
 def describe_vectors(encoded: DataFrame) -> DataFrame:
     """Replace ``features`` by its size, its number of non-zero entries and their absolute sum."""
-    unwrapped = encoded.withColumn(FEATURES, F.explode(F.array(F.unwrap_udt(FEATURES))))
+    unwrapped = encoded.withColumn(FEATURES, F.unwrap_udt(FEATURES))
     entries = F.col(FEATURES)["values"]
     return unwrapped.withColumns(
         {

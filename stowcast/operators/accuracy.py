@@ -11,14 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowcast.functions.dates import week_before
 from stowcast.functions.metrics import HIGH_WMAPE, error_metrics, wmape_status
 from stowcast.operators.holidays import add_season_type
 from stowcast.operators.ranking import with_position
-from stowcast.schema import WEEK, predicted
+from stowcast.operators.rollups import subtotals
+from stowcast.schema import predicted
 from stowcast.settings import FeatureSettings
 
-# The standard breakdowns: each dimension's name and the column that it groups by.
-DIMENSIONS = {"brand": "brand", "category": "category", "whseid": "whseid", "season": "season_type"}
+# The standard breakdowns: by each series key, and by peak and ordinary weeks.
+DIMENSIONS = ("brand", "category", "whseid", "season")
 
 
 def scored_rows(predictions: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,17 +61,10 @@ def error_breakdown(scored: DataFrame, *by: str) -> DataFrame:
 
 def standard_breakdowns(scored: DataFrame) -> DataFrame:
     """The error per target and segment of every one of the ``DIMENSIONS``, from a single pass."""
-    columns = list(DIMENSIONS.values())
-    grouped = add_season_type(scored).groupingSets(
-        [["target", name] for name in columns], "target", *columns
-    )
-    dimension = F.coalesce(
-        *(F.when(F.grouping(name) == 0, label) for label, name in DIMENSIONS.items())
-    )
-    figures = grouped.agg(
-        dimension.alias("dimension"), F.coalesce(*columns).alias("segment"), *_segment_figures()
-    )
-    return figures.drop(*columns)
+    labelled = add_season_type(scored).withColumnRenamed("season_type", "season")
+    figures = subtotals(labelled, ["target"], DIMENSIONS, *_segment_figures())
+    segment = [F.col("facet").alias("dimension"), F.coalesce(*DIMENSIONS).alias("segment")]
+    return figures.select("target", *segment, *figures.drop("target", "facet", *DIMENSIONS).columns)
 
 
 def rank_brand_errors(scored: DataFrame) -> DataFrame:
@@ -109,7 +104,7 @@ def baseline_accuracy(rows: DataFrame, settings: FeatureSettings, split_date: da
     """
     baselines = [f"lag_{settings.horizon}", *(f"rolling_mean_{n}" for n in settings.windows)]
     return (
-        rows.where(F.col(WEEK) >= F.lit(split_date))
+        rows.where(~week_before(split_date))
         .unpivot(["target", "actual"], baselines, "baseline", "predicted")
         .groupBy("target", "baseline")
         .agg(F.count("*").alias("row_count"), *scored_metrics())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowcast.functions.conditions import all_present
-from stowcast.functions.dates import calendar_parts
+from stowcast.functions.dates import calendar_parts, week_before
 from stowcast.functions.history import history_feature_names, history_features
 from stowcast.operators.holidays import add_holiday_features
 from stowcast.schema import HORIZON, MEASURES, SERIES_KEYS, WEEK, WEEKLY_COLUMNS
@@ -135,7 +135,7 @@ def model_frame_since(
     weekly: DataFrame, calendar: DataFrame, target: str, settings: FeatureSettings, since: date
 ) -> DataFrame:
     """The model frame's rows from ``since`` on, built from just the history that they need."""
-    is_new = F.col(WEEK) >= F.lit(since)
+    is_new = ~week_before(since)
     context = latest_rows(weekly.where(~is_new), settings.history_rows)
     recent = context.unionByName(weekly.where(is_new))
     return model_frame(recent, calendar, target, settings).where(is_new)
@@ -147,7 +147,7 @@ def series_readiness(
     """Per series: its span and gaps, its usable rows per side, and whether it can be forecast."""
     usable = _is_usable(target, settings)
     next_usable = F.least(*(_is_usable(measure, settings, rows_ahead=1) for measure in MEASURES))
-    in_training = F.col(WEEK) < F.lit(split_date)
+    in_training = week_before(split_date)
     span_weeks = F.floor(F.datediff(F.max(WEEK), F.min(WEEK)) / 7) + 1
     return (
         weekly.withColumns({"usable": usable, "next_usable": next_usable})

@@ -1,6 +1,7 @@
 """Planning tables and alerts per planner view.
 
 ``selected`` stands for merged predictions after :func:`~stowcast.operators.views.select_by_views`.
+The operators only add its amounts up, so the subtotals of :func:`view_totals` can stand in for it.
 The headline figures start from the weekly plan, which has only one row per view and week.
 """
 
@@ -16,7 +17,8 @@ from stowcast.functions.metrics import (
     total,
 )
 from stowcast.operators.ranking import leader, with_position
-from stowcast.schema import SERIES_KEYS, WEEK, WEEKLY_KEY, predicted
+from stowcast.operators.rollups import subtotals
+from stowcast.schema import MEASURES, SERIES_KEYS, WEEK, WEEKLY_KEY, predicted
 
 _FORECAST_QTY = predicted("total_qty")
 _FORECAST_CBM = predicted("total_cbm")
@@ -29,6 +31,13 @@ def merge_predictions(quantity: DataFrame, volume: DataFrame) -> DataFrame:
     )
 
 
+def view_totals(selected: DataFrame, facets: Sequence[str] = (WEEK, "brand", "whseid")) -> DataFrame:
+    """Per view and value of each facet: the number of rows, and the sums of all their amounts."""
+    amounts = [name for name in selected.columns if name in (*MEASURES, *map(predicted, MEASURES))]
+    sums = [total(name).alias(name) for name in amounts]
+    return subtotals(selected, ["view_id"], facets, F.count("*").alias("row_count"), *sums)
+
+
 def weekly_plan(selected: DataFrame) -> DataFrame:
     """Actual and forecast quantity and volume per view and week."""
     return selected.groupBy("view_id", WEEK).agg(
@@ -90,21 +99,19 @@ def warehouse_week_capacity(
     )
 
 
-def top_contributors(selected: DataFrame) -> DataFrame:
-    """Per view: the leading brand by quantity, the most loaded warehouse and the peak week."""
-    facets = ["brand", "whseid", WEEK]
-    grouped = selected.groupingSets([["view_id", facet] for facet in facets], "view_id", *facets)
-    totals = grouped.agg(
-        F.when(F.grouping("brand") == 0, total(_FORECAST_QTY)).alias("brand_qty"),
-        F.when(F.grouping("whseid") == 0, total(_FORECAST_CBM)).alias("whseid_cbm"),
-        F.when(F.grouping(WEEK) == 0, total(_FORECAST_QTY)).alias("week_qty"),
-    )
+def top_contributors(totals: DataFrame) -> DataFrame:
+    """From :func:`view_totals`: each view's leading brand, most loaded warehouse and peak week."""
+
+    def amount_by(facet: str, name: str) -> Column:
+        return F.when(F.col("facet") == facet, F.col(name))
+
+    brand_qty, whseid_cbm = amount_by("brand", _FORECAST_QTY), amount_by("whseid", _FORECAST_CBM)
     return totals.groupBy("view_id").agg(
-        leader("brand", "brand_qty").alias("top_brand"),
-        F.max("brand_qty").alias("top_brand_qty"),
-        leader("whseid", "whseid_cbm").alias("top_whseid"),
-        F.max("whseid_cbm").alias("top_whseid_cbm"),
-        leader(WEEK, "week_qty").alias("peak_week"),
+        leader("brand", brand_qty).alias("top_brand"),
+        F.max(brand_qty).alias("top_brand_qty"),
+        leader("whseid", whseid_cbm).alias("top_whseid"),
+        F.max(whseid_cbm).alias("top_whseid_cbm"),
+        leader(WEEK, amount_by(WEEK, _FORECAST_QTY)).alias("peak_week"),
     )
 
 

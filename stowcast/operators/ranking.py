@@ -9,41 +9,43 @@ from pyspark.sql import functions as F
 from stowcast.operators.joins import broadcast_if_small
 from stowcast.sources.scratch import materialize
 
+BLOCK = "_block"
+
 # monotonically_increasing_id keeps a row's place within its partition in the lowest 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
+def sorted_blocks(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The table sorted by all executors, with each row's ``BLOCK`` and its ``_place`` in it.
+
+    The sort is materialized because its range bounds come from a sample, and would differ if
+    it ran twice.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    ordered = table.orderBy(*order)
+    return materialize(ordered.withColumns({BLOCK: F.spark_partition_id(), "_place": place}))
+
+
 def with_position(
     table: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``position``: the row number from 1 in ``order``, per group of ``within``.
 
-    ``row_number`` would sort each group in a single task. Here all executors share one range
-    sort, and a row's number is its place in its partition plus the sizes of the partitions
-    before it. Only those sizes are collected. The sort is materialized because its range
-    bounds come from a sample and would differ if it ran twice.
+    ``row_number`` would sort each group in a single task. Here a row's number is its place in
+    its sorted block plus the sizes of the blocks before it. Only those sizes are collected.
     """
-    ordered = materialize(
-        table.orderBy(*within, *order).withColumns(
-            {
-                "_block": F.spark_partition_id(),
-                "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK),
-            }
-        )
-    ).withColumn("_group", F.struct(*within))
-
-    # Each group opens with a row that is in some block, so blocks' groups bound the groups.
+    ordered = sorted_blocks(table, [*within, *order]).withColumn("_group", F.struct(*within))
     groups = F.count_distinct("_group") if within else F.lit(1)
-    blocks = ordered.groupBy("_block").agg(F.count("*"), groups).collect()
+    blocks = ordered.groupBy(BLOCK).agg(F.count("*"), groups).collect()
     sizes = {block: size for block, size, _ in blocks}
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    block_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_block]")
+    block_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{BLOCK}]")
     numbered = ordered.withColumn("position", block_start + F.col("_place"))
 
     if within:
         before = numbered.groupBy("_group").agg((F.min("position") - 1).alias("_before"))
-        group_bound = sum(count for _, _, count in blocks)
-        numbered = numbered.join(broadcast_if_small(before, group_bound), "_group").withColumn(
+        most_groups = sum(count for _, _, count in blocks)
+        numbered = numbered.join(broadcast_if_small(before, most_groups), "_group").withColumn(
             "position", F.col("position") - F.col("_before")
         )
     return numbered.select(*table.columns, "position")

@@ -1,5 +1,7 @@
 """Demand totals by week, month, brand and warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,23 @@ def _measure_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in MEASURES]
 
 
+def subtotals(
+    table: DataFrame, by: Sequence[str], facets: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Within the groups of ``by``, the aggregates by each of the ``facets``, from a single pass.
+
+    ``facet`` names the column that a row is grouped by. The other facets are null in that row.
+    """
+    grouped = table.groupingSets([[*by, name] for name in facets], *by, *facets)
+    facet = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in facets))
+    return grouped.agg(facet.alias("facet"), *aggregates)
+
+
+def of_facet(totals: DataFrame, name: str) -> DataFrame:
+    """The rows of :func:`subtotals` that are grouped by the column ``name``."""
+    return totals.where(F.col("facet") == name)
+
+
 def weekly_series(cleaned: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Both measures per Monday-start week and series. Weeks without shipments have no row."""
     week = monday_of(F.col(SHIP_DATE)).alias(WEEK)

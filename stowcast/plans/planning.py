@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stowcast.functions.metrics import wmape, wmape_status
 from stowcast.operators import accuracy, planning, rollups
+from stowcast.operators.rollups import of_facet
 from stowcast.operators.views import select_by_views
 from stowcast.parallel import run_together
 from stowcast.schema import SHIP_DATE, WEEK
@@ -32,29 +33,35 @@ def refresh_planning_tables(
 ) -> DataFrame:
     """Overwrite the planning tables of all views, and return one row of headlines per view.
 
-    The headlines are derived from the tables as stored, so the two always agree. Model accuracy
-    is judged on all quantity predictions, whatever a view selects.
+    History and predictions are each matched with the views once; all tables are drawn from the
+    subtotals of that pass. The headlines are derived from the tables as stored, so the two always
+    agree. Model accuracy is judged on all quantity predictions, whatever a view selects.
     """
-    history = select_by_views(weekly, views)
-    forecasts = select_by_views(materialize(planning.merge_predictions(quantity, volume)), views)
+    spark, merged = weekly.sparkSession, planning.merge_predictions(quantity, volume)
     scored = accuracy.scored_rows({"total_qty": quantity})
-    brand_errors = accuracy.rank_brand_errors(scored)
+    passes = [
+        lambda: materialize(planning.view_totals(select_by_views(weekly, views), [WEEK, "brand"])),
+        lambda: materialize(planning.view_totals(select_by_views(merged, views))),
+        lambda: accuracy.rank_brand_errors(scored),
+    ]
+    history, forecasts, brand_errors = run_together(spark, passes)
+    past_weeks, forecast_weeks = of_facet(history, WEEK), of_facet(forecasts, WEEK)
     builders = {
-        "weekly_plan": lambda: planning.weekly_plan(forecasts),
-        "warehouse_load": lambda: planning.warehouse_load(forecasts, views),
+        "weekly_plan": lambda: planning.weekly_plan(forecast_weeks),
+        "warehouse_load": lambda: planning.warehouse_load(of_facet(forecasts, "whseid"), views),
         "top_contributors": lambda: planning.top_contributors(forecasts),
-        "monthly_history": lambda: rollups.monthly_totals(history, WEEK, "view_id"),
-        "brand_history": lambda: rollups.brand_mix(history, "view_id"),
+        "monthly_history": lambda: rollups.monthly_totals(past_weeks, WEEK, "view_id"),
+        "brand_history": lambda: rollups.brand_mix(of_facet(history, "brand"), "view_id"),
         "brand_errors": lambda: accuracy.brand_grades(brand_errors),
         "uncertain_brands": lambda: accuracy.uncertain_brands(brand_errors),
     }
-    stored = _store_all(weekly.sparkSession, builders, paths, "planning")
+    stored = _store_all(spark, builders, paths, "planning")
 
     plan = stored["weekly_plan"]
     per_view = [
         views.select("view_id"),
-        history.groupBy("view_id").agg(F.count("*").alias("history_rows")),
-        forecasts.groupBy("view_id").agg(F.count("*").alias("forecast_rows")),
+        past_weeks.groupBy("view_id").agg(F.sum("row_count").alias("history_rows")),
+        forecast_weeks.groupBy("view_id").agg(F.sum("row_count").alias("forecast_rows")),
         planning.forecast_kpis(plan, views),
         planning.peak_volume_alert(plan, views).select("view_id", "peak_cbm", "capacity_status"),
     ]

@@ -4,8 +4,8 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from stowcast.functions.dates import week_before
 from stowcast.models.encoding import FEATURES, SLOT_COLUMNS, IndicatorEncoder, describe_vectors
 from stowcast.operators import features, holidays, splits
 from stowcast.operators.cleaning import clean_shipments
@@ -15,7 +15,7 @@ from stowcast.plans.train import extend_model_frame, store_model_frame
 from stowcast.queries.demand import weekly_demand
 from stowcast.queries.presets import STANDARD, job_settings
 from stowcast.queries.shipments import raw_lines
-from stowcast.schema import MEASURES, WEEK, WEEKLY_KEY
+from stowcast.schema import MEASURES, WEEKLY_KEY
 from stowcast.sources.scratch import materialize
 from stowcast.sources.tables import load_table
 
@@ -84,7 +84,7 @@ def refresh_model_frame(
 ) -> DataFrame:
     """Store the quantity frame of the weeks before ``since``, then add and return the others."""
     settings, weekly = job_settings(spark, data_dir), weekly_demand(spark, data_dir)
-    store_model_frame(weekly.where(F.col(WEEK) < F.lit(since)), "total_qty", settings)
+    store_model_frame(weekly.where(week_before(since)), "total_qty", settings)
     return extend_model_frame(weekly, "total_qty", settings, since)
 
 
@@ -103,7 +103,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of every frame row's feature vector, with indicators learned from training."""
     frame = materialize(model_frame(spark, data_dir))
-    train = frame.where(F.col(WEEK) < F.lit(STANDARD.validation.split_date))
+    train = frame.where(week_before(STANDARD.validation.split_date))
     encoder = IndicatorEncoder.fit(train, features.numeric_features(frame))
     return describe_vectors(encoder.transform(frame).select(*WEEKLY_KEY, *SLOT_COLUMNS, FEATURES))
 

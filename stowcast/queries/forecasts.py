@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowcast.functions.dates import week_before
 from stowcast.functions.history import history_feature_names
 from stowcast.functions.metrics import METRIC_NAMES
 from stowcast.models import evaluation, outlook
@@ -38,7 +39,7 @@ def _timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _standard_forecaster(spark: SparkSession, data_dir: str, target: str) -> Forecaster:
     """A one-week model, fitted on the weekly demand before the standard split date."""
     frame = model_frame(spark, data_dir, target)
-    train_rows = materialize(frame.where(F.col(WEEK) < F.lit(STANDARD.validation.split_date)))
+    train_rows = materialize(frame.where(week_before(STANDARD.validation.split_date)))
     return fit_forecaster(train_rows, target, STANDARD)
 
 

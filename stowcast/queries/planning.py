@@ -90,7 +90,7 @@ def warehouse_week_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's leading brand, most loaded warehouse and peak demand week."""
-    return planning.top_contributors(_selected_forecasts(spark, data_dir))
+    return planning.top_contributors(planning.view_totals(_selected_forecasts(spark, data_dir)))
 
 
 def refresh_planning_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,26 @@ def table(spark) -> Callable[..., DataFrame]:
     return lambda schema, rows=(): local_table(spark, rows, schema)
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """Change a setting of the shared session until the test ends."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
+    """Keep even tiny shuffles spread over all partitions, as large ones are."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
