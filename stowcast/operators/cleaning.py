@@ -23,6 +23,9 @@ REJECTION_REASONS = ("missing", "blank_key", "negative")
 
 _RAW_DATE = "actualshipdate"
 
+# Working columns. The underscore keeps them apart from a sender's own "Reason" or "Copies".
+_TYPED, _REASON, _HAS_DATE, _COPIES = "_typed", "_reason", "_has_date", "_copies"
+
 
 def normalize_header(header: str) -> str:
     """``" Total QTY"`` becomes ``total_qty``, and the raw date column becomes ``ship_date``."""
@@ -60,14 +63,14 @@ def _typed_value(header: str, is_text_column: bool) -> Column:
 
 
 def _with_typed_values(lines: DataFrame) -> DataFrame:
-    """The lines as they are, plus the struct ``typed`` of their six parsed values."""
+    """The lines as they are, plus the struct ``_TYPED`` of their six parsed values."""
     spelled = {normalize_header(name): name for name in lines.columns}
     require_columns(spelled, SHIPMENT_KEY, "the shipment lines")
     headers = [spelled[name] for name in SHIPMENT_KEY]
     typed = F.struct(*(_typed_value(header, is_text(lines, header)) for header in headers))
     # Catalyst copies a projection's expressions into every filter on it, which would parse each
     # cell several times. It leaves a generator alone, so this one-element explode parses once.
-    return lines.withColumn("typed", F.explode(F.array(typed)))
+    return lines.withColumn(_TYPED, F.explode(F.array(typed)))
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     """
     named = normalize_headers(lines)
     extras = [column(name) for name in named.columns if name not in SHIPMENT_KEY]
-    return _with_typed_values(named).select("typed.*", *extras)
+    return _with_typed_values(named).select(f"{_TYPED}.*", *extras)
 
 
 @cache
@@ -100,14 +103,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     original = F.struct(*map(column, lines.columns)).alias("original")
     return (
         _with_typed_values(lines)
-        .select(original, "typed.*")
+        .select(original, f"{_TYPED}.*")
+        .where(rejection_reason().isNotNull())
         .select("original.*", rejection_reason().alias("reason"))
-        .where(F.isnotnull("reason"))
     )
 
 
 def _collapse_repeats(typed: DataFrame, *also_by: str) -> DataFrame:
-    """One row per shipment, with its number of ``copies``.
+    """One row per shipment, with its number of ``_COPIES``.
 
     The other columns come from the copy in the smallest source file, so the result does not
     depend on row order. Copies are combined map-side, and the shuffle key includes the time
@@ -117,30 +120,30 @@ def _collapse_repeats(typed: DataFrame, *also_by: str) -> DataFrame:
     extras = [name for name in typed.columns if name not in keys]
     extras.sort(key=lambda name: name != SOURCE_FILE)
     first = F.min(F.struct(*map(column, extras))).alias("first")
-    shipments = typed.groupBy(*keys).agg(first, F.count("*").alias("copies"))
-    return shipments.select(*keys, "first.*", "copies")
+    shipments = typed.groupBy(*keys).agg(first, F.count("*").alias(_COPIES))
+    return shipments.select(*keys, "first.*", _COPIES)
 
 
 def clean_shipments(lines: DataFrame) -> DataFrame:
     """One typed row per distinct shipment among the sound lines, with its other columns."""
-    return _collapse_repeats(sound_lines(lines)).drop("copies")
+    return _collapse_repeats(sound_lines(lines)).drop(_COPIES)
 
 
 def cleaning_ledger(lines: DataFrame) -> DataFrame:
     """The cleaned shipments and the tallies of the lost lines, from one pass.
 
-    A shipment has a null ``reason``. Rejected lines lose their values and so collapse into a
-    few rows, by ``reason`` and ``has_date``. ``copies`` counts the lines behind each row.
+    Rejected lines lose their values and so collapse into a few rows, one per reason and with or
+    without a date. Read it with :func:`ledger_shipments` and :func:`ledger_totals`.
     """
     typed = type_lines(lines)
-    judged = typed.withColumns({"reason": rejection_reason(), "has_date": F.isnotnull(SHIP_DATE)})
-    blanked = {name: F.when(F.isnull("reason"), column(name)) for name in typed.columns}
-    return _collapse_repeats(judged.withColumns(blanked), "reason", "has_date")
+    judged = typed.withColumns({_REASON: rejection_reason(), _HAS_DATE: F.isnotnull(SHIP_DATE)})
+    blanked = {name: F.when(F.isnull(_REASON), column(name)) for name in typed.columns}
+    return _collapse_repeats(judged.withColumns(blanked), _REASON, _HAS_DATE)
 
 
 def ledger_shipments(ledger: DataFrame) -> DataFrame:
     """The rows of :func:`clean_shipments`, taken from a ledger."""
-    return ledger.where(F.isnull("reason")).drop("reason", "has_date", "copies")
+    return ledger.where(F.isnull(_REASON)).drop(_REASON, _HAS_DATE, _COPIES)
 
 
 def _line_counts(copies: Column, is_shipment: Column) -> list[Column]:
@@ -149,7 +152,7 @@ def _line_counts(copies: Column, is_shipment: Column) -> list[Column]:
     def lines_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0))
 
-    reason, kept = F.col("reason"), F.count_if(is_shipment)
+    reason, kept = F.col(_REASON), F.count_if(is_shipment)
     return [
         lines_where(F.lit(True)).alias("input_rows"),
         *(lines_where(reason == name).alias(f"{name}_rows") for name in REJECTION_REASONS),
@@ -160,9 +163,9 @@ def _line_counts(copies: Column, is_shipment: Column) -> list[Column]:
 
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """One row: the lines read, lost per reason and kept, and how many had no usable date."""
-    undated = F.sum(F.when(~F.col("has_date"), F.col("copies")))
+    undated = F.sum(F.when(~F.col(_HAS_DATE), F.col(_COPIES)))
     return ledger.agg(
-        *_line_counts(F.col("copies"), F.isnull("reason")),
+        *_line_counts(F.col(_COPIES), F.isnull(_REASON)),
         F.coalesce(undated, F.lit(0)).alias("unparseable_dates"),
     )
 
@@ -174,16 +177,16 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
     the tallies per file and that file per shipment from one scan and one large shuffle.
     """
     typed = type_lines(lines).select(*SHIPMENT_KEY, SOURCE_FILE)
-    judged = typed.withColumns({"file": F.col(SOURCE_FILE), "reason": rejection_reason()})
+    judged = typed.withColumns({"file": F.col(SOURCE_FILE), _REASON: rejection_reason()})
     groups = judged.groupingSets(
-        [["reason", "file"], ["reason", *SHIPMENT_KEY]], "reason", "file", *SHIPMENT_KEY
+        [[_REASON, "file"], [_REASON, *SHIPMENT_KEY]], _REASON, "file", *SHIPMENT_KEY
     ).agg(
         (F.grouping("file") == 0).alias("per_file"),
         F.min(SOURCE_FILE).alias(SOURCE_FILE),
         F.count("*").alias("copies"),
     )
     per_file = F.col("per_file")
-    counts = _line_counts(F.when(per_file, F.col("copies")), ~per_file & F.isnull("reason"))
+    counts = _line_counts(F.when(per_file, F.col("copies")), ~per_file & F.isnull(_REASON))
     return groups.groupBy(SOURCE_FILE).agg(*counts)
 
 

@@ -17,6 +17,12 @@ WEEKLY_COLUMNS = (*WEEKLY_KEY, *MEASURES)
 # Lines carry no id, so a shipment is identified by all of its typed values.
 SHIPMENT_KEY = (SHIP_DATE, *SERIES_KEYS, *MEASURES)
 
+# Columns by which stored tables are filed and kept up to date. They are no part of the data.
+LOAD = "stowcast_load"
+WEEK_MONTH = "week_month"
+LINES_SUMMED = "lines_summed"
+BOOKKEEPING_COLUMNS = (LOAD, WEEK_MONTH, LINES_SUMMED)
+
 # Headers that a raw export must have, in their exact spelling.
 RAW_HEADERS = ("ACTUALSHIPDATE", "CATEGORY", "WHSEID", "BRAND", "Total QTY", "Total CBM")
 

@@ -119,11 +119,11 @@ class ModelSettings:
     """The boosted-tree learner.
 
     ``trees`` is an upper limit: boosting ends once a tree lowers the squared error by less
-    than the fraction ``min_improvement``; 0 grows all trees. With ``start_from_level`` the trees
-    correct each series' trailing mean instead of starting from nothing. ``key_encoding`` is
-    ``category`` or ``indicator`` (see :mod:`stowcast.models.encoding`). Each of the
-    ``concurrent_fits`` caches its own binned copy of the training rows, so lower the number if
-    executors run short of memory.
+    than the fraction ``min_improvement``, or by no more than fitting noise would; 0 grows all
+    trees. With ``start_from_level`` the trees correct each series' trailing mean instead of
+    starting from nothing. ``key_encoding`` is ``category`` or ``indicator`` (see
+    :mod:`stowcast.models.encoding`). Each of the ``concurrent_fits`` caches its own binned copy
+    of the training rows, so lower the number if executors run short of memory.
     """
 
     targets: tuple[str, ...] = MEASURES

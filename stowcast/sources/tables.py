@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stowcast.schema import TABLE_SCHEMAS
+from stowcast.schema import BOOKKEEPING_COLUMNS, LOAD, TABLE_SCHEMAS
 from stowcast.sources import files
 
-_LOAD = "load_id"
 _MARKER = "_SUCCESS"
 
 # Spark's CSV defaults trim cells and escape with backslashes; these keep every value as it is.
@@ -69,10 +68,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """All columns of a table that a job stored. An absent or half-written one is an error."""
+    """The data of a table that a job stored. An absent or half-written one is an error."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"There is no complete table at {path}")
-    return spark.read.parquet(path, mergeSchema=True).drop(_LOAD)
+    return spark.read.parquet(path, mergeSchema=True).drop(*BOOKKEEPING_COLUMNS)
 
 
 def _write(table: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
@@ -116,8 +115,8 @@ def write_load(
     Each load lands in folders of its own. A plain append would share its staging folder with
     a writer that was killed, and commit that writer's leftovers along with its own rows.
     """
-    load = _balanced(table, partition_by).withColumn(_LOAD, F.lit(f"load-{uuid.uuid4().hex}"))
-    _write(load, path, [*partition_by, _LOAD], "static" if first else "dynamic")
+    load = _balanced(table, partition_by).withColumn(LOAD, F.lit(f"load-{uuid.uuid4().hex}"))
+    _write(load, path, [*partition_by, LOAD], "static" if first else "dynamic")
 
 
 def export_csv(table: DataFrame, folder: str) -> None:
