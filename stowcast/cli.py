@@ -12,6 +12,7 @@ from stowcast.operators.views import whole_network_view
 from stowcast.plans.end_to_end import analyze_train_report
 from stowcast.plans.forecast import forecast
 from stowcast.plans.inputs import read_input
+from stowcast.plans.outlook import store_outlook
 from stowcast.plans.planning import export_chart_tables, refresh_planning_tables
 from stowcast.plans.preprocess import preprocess
 from stowcast.plans.shipment_store import ShipmentStore
@@ -74,6 +75,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("requests", help="the weeks and series that they ask for")
     command.add_argument("--models", help="model folder, if not that of the output")
 
+    command = add("outlook", _outlook, "forecast the coming weeks with the stored models")
+    command.add_argument("--weeks", type=int, default=1, help="weeks of quantity to forecast")
+    command.add_argument(
+        "--capacity",
+        type=float,
+        default=STANDARD_CAPACITY_CBM,
+        help="cubic metres that a warehouse handles in a week",
+    )
+
     command = add("plan", _plan, "rebuild the planning tables from the stored predictions")
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--views", help="Parquet table of planner views")
@@ -147,10 +157,19 @@ def _forecast(spark: SparkSession, options: Namespace) -> None:
     forecast(history, requests, _settings(options), options.models)
 
 
+def _weekly_history(spark: SparkSession, options: Namespace) -> DataFrame:
+    store = _store(spark, options)
+    return store.weekly() if store.has_weekly() else training_input(spark, _settings(options))
+
+
+def _outlook(spark: SparkSession, options: Namespace) -> None:
+    paths = _settings(options).paths
+    store_outlook(_weekly_history(spark, options), paths, options.weeks, options.capacity)
+
+
 def _plan(spark: SparkSession, options: Namespace) -> None:
-    settings, store = _settings(options), _store(spark, options)
+    settings, weekly = _settings(options), _weekly_history(spark, options)
     quantity, volume = (stored_predictions(spark, target, settings) for target in MEASURES)
-    weekly = store.weekly() if store.has_weekly() else training_input(spark, settings)
     if options.views:
         views = tables.read_table(spark, options.views, TABLE_SCHEMAS["planner_views"])
     else:

@@ -31,7 +31,9 @@ def merge_predictions(quantity: DataFrame, volume: DataFrame) -> DataFrame:
     )
 
 
-def view_totals(selected: DataFrame, facets: Sequence[str] = (WEEK, "brand", "whseid")) -> DataFrame:
+def view_totals(
+    selected: DataFrame, facets: Sequence[str] = (WEEK, "brand", "whseid")
+) -> DataFrame:
     """Per view and value of each facet: the number of rows, and the sums of all their amounts."""
     amounts = [name for name in selected.columns if name in (*MEASURES, *map(predicted, MEASURES))]
     sums = [total(name).alias(name) for name in amounts]

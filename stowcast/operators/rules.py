@@ -14,6 +14,7 @@ from stowcast.errors import InvalidDataError, require_columns
 from stowcast.functions.cells import date_of
 from stowcast.functions.conditions import all_present, any_of
 from stowcast.functions.dates import is_monday
+from stowcast.operators.cleaning import rejection_reason, type_lines
 from stowcast.schema import (
     MEASURES,
     SERIES_KEYS,
@@ -44,17 +45,29 @@ def shipment_faults() -> Mapping[str, Column]:
     }
 
 
+def _cleaned_rules(copies: Column) -> dict[str, Column]:
+    """Per rule of a cleaned table: its violations, over distinct rows with their ``copies``."""
+    rows = {name: F.when(fault, copies) for name, fault in shipment_faults().items()}
+    return {name: F.sum(count) for name, count in (rows | {"duplicate_rows": copies - 1}).items()}
+
+
 def check_cleaned(cleaned: DataFrame) -> DataFrame:
-    """The violations of the four rules of a cleaned shipment table.
+    """The violations of the four rules of a cleaned shipment table."""
+    require_columns(cleaned.columns, SHIPMENT_KEY, "the cleaned table")
+    return count_violations(cleaned.groupBy(*SHIPMENT_KEY).count(), _cleaned_rules(F.col("count")))
+
+
+def check_cleaning(lines: DataFrame) -> DataFrame:
+    """The violations of those rules per ``stage``: in the typed lines, and once they are cleaned.
 
-    Rows are grouped as cleaning groups them, so checking its result takes no second shuffle.
+    Cleaning keeps one copy of each distinct sound line, so a single pass serves both stages.
     """
-    require_columns(cleaned.columns, SHIPMENT_KEY, "the cleaned table")
-    copies = F.col("count")
-    rows = {name: F.when(fault, copies) for name, fault in shipment_faults().items()}
-    rows["duplicate_rows"] = copies - 1
-    totals = {name: F.sum(count) for name, count in rows.items()}
-    return count_violations(cleaned.groupBy(*SHIPMENT_KEY).count(), totals)
+    copies = {"typed": F.col("count"), "cleaned": F.when(rejection_reason().isNull(), 1)}
+    stages = {stage: _cleaned_rules(count) for stage, count in copies.items()}
+    by_stage = F.map_from_arrays(F.lit(list(stages)), F.array(*map(_counts, stages.values())))
+    totals = type_lines(lines).groupBy(*SHIPMENT_KEY).count().agg(by_stage.alias("by_stage"))
+    counts = totals.select(F.explode("by_stage").alias("stage", "counts"))
+    return _one_row_per_rule(counts, list(stages["typed"]), "stage")
 
 
 @cache
@@ -87,13 +100,20 @@ def check_weekly(weekly: DataFrame, min_span_days: int = 0) -> DataFrame:
 
 def count_violations(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule, given each rule's number of violations as an aggregate."""
-    numbers = [F.zeroifnull(rule.cast("long")) for rule in rules.values()]
-    counts = table.agg(F.array(*numbers).alias("counts"))
+    return _one_row_per_rule(table.agg(_counts(rules).alias("counts")), list(rules))
+
+
+def _counts(rules: Mapping[str, Column]) -> Column:
+    return F.array(*(F.zeroifnull(rule.cast("long")) for rule in rules.values()))
+
+
+def _one_row_per_rule(counts: DataFrame, names: list[str], *kept: str) -> DataFrame:
     first_broken = F.array_position(F.transform("counts", lambda count: count > 0), True)
     position = F.col("pos") + 1
-    return counts.select(first_broken.alias("first_broken"), F.posexplode("counts")).select(
+    return counts.select(*kept, first_broken.alias("first_broken"), F.posexplode("counts")).select(
+        *kept,
         position.alias("position"),
-        F.element_at(F.lit(list(rules)), position).alias("rule_name"),
+        F.element_at(F.lit(names), position).alias("rule_name"),
         F.col("col").alias("violations"),
         (position == F.col("first_broken")).alias("stops_run"),
     )

@@ -3,7 +3,8 @@
 A view holds three lists (categories, brands, warehouses) and a week range. Testing every row
 against every view would be a cross join. Instead each view is filed under the values of its most
 selective list, or under its months if it has no list, and each row looks up its own warehouse,
-brand, category and month. The join is an equi-join that only meets views which may match.
+brand, category and month. The join is an equi-join on one number, the *anchor*, and only meets
+views which may match.
 """
 
 from functools import cache
@@ -17,7 +18,6 @@ from stowcast.schema import WEEK
 
 # Each series key and the view's list for it, the most selective first.
 _LISTS = {"whseid": "warehouses", "brand": "brands", "category": "categories"}
-_ANCHOR = ["anchor_column", "anchor_value"]
 
 
 def select_by_views(table: DataFrame, views: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def select_by_views(table: DataFrame, views: DataFrame) -> DataFrame:
     Lists match exact text; a null list means all and an empty one none. The week range includes
     both ends. Spark broadcasts the views while their files are small, and shuffles otherwise.
     """
-    filed = views.select("view_id", "week_from", "week_to", *_filing())
-    candidates = table.select("*", _anchors_of_row()).join(filed, _ANCHOR)
+    entries = views.select("*", *_entries_of_view())
+    filed = entries.select("view_id", "week_from", "week_to", *_filing())
+    candidates = table.select("*", _anchors_of_row()).join(filed, "anchor")
     return candidates.where(_is_selected()).select("view_id", *table.columns)
 
 
@@ -43,30 +44,40 @@ def whole_network_view(weekly: DataFrame, capacity: float = STANDARD_CAPACITY_CB
     )
 
 
+def _anchor(name: str, value: Column) -> Column:
+    """A hash of the value. Its last two bits name the column, so a row meets a view only once."""
+    return F.shiftleft(F.xxhash64(value), 2) + [*_LISTS, WEEK].index(name)
+
+
 @cache
-def _filing() -> tuple[Column, ...]:
-    """One row per value that a view is filed under, with the lists that are left to test."""
+def _entries_of_view() -> tuple[Column, ...]:
+    """The column that a view is ``filed_by``, and one row per ``entry`` that it has for it."""
     first, last = (MONTH_STARTS.number(F.col(end)) for end in ("week_from", "week_to"))
     months = F.sequence(first, last).cast("array<string>")
     listed_keys = [F.when(F.isnotnull(name), key) for key, name in _LISTS.items()]
-    chosen = F.coalesce(*listed_keys, F.lit(WEEK))
     return (
-        chosen.alias("anchor_column"),
-        F.explode(F.array_distinct(F.coalesce(*_LISTS.values(), months))).alias("anchor_value"),
-        *(F.when(chosen != key, F.col(name)).alias(name) for key, name in _LISTS.items()),
+        F.coalesce(*listed_keys, F.lit(WEEK)).alias("filed_by"),
+        F.explode(F.array_distinct(F.coalesce(*_LISTS.values(), months))).alias("entry"),
     )
 
 
+@cache
+def _filing() -> tuple[Column, ...]:
+    """An entry's anchor, and the view's lists with the one that it came from cut down to it."""
+    filed_by, entry = F.col("filed_by"), F.col("entry")
+    anchors = [F.when(filed_by == key, _anchor(key, entry)) for key in _LISTS]
+    lists = [
+        F.when(filed_by == key, F.array(entry)).otherwise(F.col(name)).alias(name)
+        for key, name in _LISTS.items()
+    ]
+    return F.coalesce(*anchors, _anchor(WEEK, entry.try_cast("long"))).alias("anchor"), *lists
+
+
 @cache
 def _anchors_of_row() -> Column:
     """The four places under which a view that selects the row may be filed."""
-    month = MONTH_STARTS.number(F.col(WEEK)).cast("string")
-    values = {key: F.col(key) for key in _LISTS} | {WEEK: month}
-    anchors = [
-        F.struct(F.lit(name).alias("anchor_column"), value.alias("anchor_value"))
-        for name, value in values.items()
-    ]
-    return F.inline(F.array(*anchors))
+    month = _anchor(WEEK, MONTH_STARTS.number(F.col(WEEK)))
+    return F.explode(F.array(*(_anchor(key, F.col(key)) for key in _LISTS), month)).alias("anchor")
 
 
 @cache

@@ -26,7 +26,7 @@ def _entries(runs: str) -> str:
         (entry ->> 'test_rows')::BIGINT AS test_rows,
         (entry ->> 'mae')::DOUBLE AS mae, (entry ->> 'rmse')::DOUBLE AS rmse,
         (entry ->> 'wmape')::DOUBLE AS wmape, (entry ->> 'forecast_bias')::DOUBLE AS forecast_bias,
-        (entry ->> 'split_date')::DATE AS split_date
+        try_cast(entry ->> 'split_date' AS DATE) AS split_date
     FROM (
         SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS position
         FROM (

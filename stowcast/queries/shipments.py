@@ -53,13 +53,7 @@ def duplicate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_clean_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the cleaned table's rules, before and after cleaning."""
-    lines = spread(raw_lines(spark, data_dir))
-
-    def check(stage: str, rows: DataFrame) -> DataFrame:
-        return rules.check_cleaned(rows).select(F.lit(stage).alias("stage"), "*")
-
-    before = check("typed", cleaning.type_lines(lines))
-    return before.unionByName(check("cleaned", cleaning.clean_shipments(lines)))
+    return rules.check_cleaning(spread(raw_lines(spark, data_dir)))
 
 
 def shipment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ GROUP BY ALL
 """
 
 CLEANING_TOTALS = f"""
-SELECT sum(COLUMNS('.*_rows'))::BIGINT,
+SELECT coalesce(sum(COLUMNS('.*_rows')), 0)::BIGINT,
     (SELECT count(*) FROM ({TYPED_LINES}) WHERE ship_date IS NULL) AS unparseable_dates
 FROM ({CLEANING_AUDIT})
 """

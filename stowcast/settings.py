@@ -122,8 +122,8 @@ class ModelSettings:
     than the fraction ``min_improvement``, or by no more than fitting noise would; 0 grows all
     trees. With ``start_from_level`` the trees correct each series' trailing mean instead of
     starting from nothing. ``key_encoding`` is ``category`` or ``indicator`` (see
-    :mod:`stowcast.models.encoding`). Each of the ``concurrent_fits`` caches its own binned copy
-    of the training rows, so lower the number if executors run short of memory.
+    :mod:`stowcast.models.encoding`). Up to ``concurrent_fits`` models are fitted side by side,
+    and fewer the larger the training table is.
     """
 
     targets: tuple[str, ...] = MEASURES

@@ -36,7 +36,7 @@ def weekly_rows(quantities: Iterable[float], series=TEA, start: int = 0) -> list
 
 
 def seasonal_panel(series_count: int, weeks: int, start: int = 0) -> list[tuple]:
-    """Noisy rows from week ``start`` up to ``weeks``, with half as much again in every third month."""
+    """Noisy rows from week ``start`` up to ``weeks``, half as high again in every third month."""
     noise = random.Random(7)
     rows = []
     for number in range(series_count):

@@ -23,7 +23,7 @@ HISTORY = [past(0, 100.0), past(1, 101.0), past(2, 102.0), past(3, 103.0)]
 
 CASES = [
     ("accepted", HISTORY, [ask(4)]),
-    ("accepted", HISTORY, [ask(9, (" tea", "leaf ", "w1"))]),
+    ("accepted", HISTORY, [ask(9, (" tea", "leaf\u00a0", "w1"))]),
     ("accepted", [past(n, series=(" ", "", "W")) for n in (0, 1)], [ask(2, ("", "\t", "w"))]),
     ("accepted", HISTORY, [ask(4), ask(5)]),
     ("bad_history", [], [ask(4)]),

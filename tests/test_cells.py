@@ -17,7 +17,7 @@ def parsed(table, parser, texts):
 
 
 def test_numbers_may_have_sign_fraction_exponent_and_padding(table):
-    expected = {"+12": 12, "12.": 12, ".5": 0.5, "1.2E+01": 12, "-3": -3, "  7\t": 7}
+    expected = {"+12": 12, "12.": 12, ".5": 0.5, "1.2E+01": 12, "-3": -3, "\u00a0 7\t": 7}
     assert parsed(table, cells.parse_number, expected) == expected
 
 
@@ -31,7 +31,7 @@ def test_negative_zero_reads_as_zero(table):
 
 
 @settings(max_examples=15, deadline=None, derandomize=True)
-@given(st.lists(st.text("0123456789+-.eE df,\n ", max_size=6), min_size=30, max_size=60))
+@given(st.lists(st.text("0123456789+-.eE df,\n\u00a0", max_size=6), min_size=30, max_size=60))
 def test_numbers_agree_with_python(table, texts):
     def by_hand(text):
         try:
@@ -48,7 +48,7 @@ def test_ship_times_in_each_accepted_form(table):
         "2024-03-04": datetime(2024, 3, 4),
         "03/04/2024": datetime(2024, 3, 4),
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
-        "  2024-03-10T02:30:00 ": datetime(2024, 3, 10, 2, 30),
+        "\u2003 2024-03-10T02:30:00 ": datetime(2024, 3, 10, 2, 30),
     }
     assert parsed(table, cells.parse_ship_time, expected) == expected
 
@@ -68,7 +68,8 @@ def test_week_dates_must_be_exact(table):
 
 
 def test_keys_are_stripped_and_upper_cased(table):
-    expected = {"café & tea": "CAFÉ & TEA", " a b\t": "A B", "é": "É", " 　": "", "~x ": "~X"}
+    expected = {"café & tea": "CAFÉ & TEA", "\u00a0a b\t": "A B", "é": "É", "~x ": "~X"}
+    expected[" \u3000"] = ""
     assert parsed(table, cells.parse_key, expected) == expected
 
 

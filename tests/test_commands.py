@@ -92,6 +92,13 @@ def test_forecasts_come_from_the_saved_models(spark, command, trained, stored, t
     assert command("forecast", history, str(requests), "--models", str(tmp_path)) == 1
 
 
+def test_the_outlook_starts_after_the_last_week(command, stored):
+    assert command("outlook", "--weeks", "2", "--capacity", "1") == 0
+    assert values_of(stored("outlook_quantity"), "week_start") == [week(45)] * 4 + [week(46)] * 4
+    loads = rows_of(stored("outlook_capacity"), "week_start", "capacity_status")
+    assert loads == [(week(45), "Over capacity")] * 4
+
+
 def test_planning_and_charts_read_what_training_stored(command, stored):
     assert command("plan", "--capacity", "1") == command("charts") == 0
     figures = ["history_rows", "forecast_rows", "capacity_status"]

@@ -39,7 +39,7 @@ def gappy_rows():
 
 @pytest.mark.parametrize(
     "horizon, lags",
-    [(0, (1, 2, 4, 8, 12)), (2, (2, 4, 8, 12)), (3, (3, 4, 8, 12)), (4, (4, 8, 12)), (12, (12, 13))],
+    {0: (1, 2, 4, 8, 12), 2: (2, 4, 8, 12), 3: (3, 4, 8, 12), 4: (4, 8, 12), 12: (12, 13)}.items(),
 )
 def test_lags_under_the_horizon_give_way_to_it(horizon, lags):
     assert FeatureSettings(horizon=horizon).safe_lags == lags
@@ -176,7 +176,8 @@ def test_the_split_date_opens_the_holdout(table):
 
 @pytest.mark.parametrize("split", [week(12), week(14)])
 def test_an_empty_side_is_an_error(table, split):
-    rows = features.usable_rows(table(WEEKLY_SCHEMA, weekly_rows([1] * 14)), ["total_qty"], STANDARD)
+    weekly = table(WEEKLY_SCHEMA, weekly_rows([1] * 14))
+    rows = features.usable_rows(weekly, ["total_qty"], STANDARD)
     with pytest.raises(InvalidDataError, match="no training or no holdout"):
         splits.split_by_time(rows, split)
     with pytest.raises(InvalidDataError, match="no training or no holdout"):

@@ -103,3 +103,8 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_the_query_matches_its_sql(spark, small_data, query):
     assert_matches_sql(query(spark, small_data), EXPECTED[query], small_data)
+
+
+def test_the_figures_of_the_findings_report_match_their_sql(spark, small_data):
+    figures = runs.findings_report(spark, small_data).drop("message")
+    assert_matches_sql(figures, runs_sql.FINDING_AMOUNTS, small_data)

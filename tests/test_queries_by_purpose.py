@@ -70,9 +70,9 @@ def data(table, tmp_path_factory):
 
 
 def assert_beats_the_last_value(result, actual, last_value, forecast):
-    actuals, last_values, forecast_values = np.array(rows_of(result, actual, last_value, forecast)).T
-    assert forecast_values.min() >= 0
-    assert abs(actuals - forecast_values).sum() < abs(actuals - last_values).sum()
+    actuals, last_values, predictions = np.array(rows_of(result, actual, last_value, forecast)).T
+    assert predictions.min() >= 0
+    assert abs(actuals - predictions).sum() < abs(actuals - last_values).sum()
 
 
 def test_holdout_predictions(spark, data):
@@ -108,7 +108,7 @@ def test_batch_forecast(spark, data):
     for answer in answers:
         assert answer.recent_qty == pytest.approx(fmean(QUANTITIES[answer[2:5]][-12:]))
     for name in ("qty", "cbm"):
-        pairs = [(answer[f"predicted_total_{name}"], answer[f"recent_{name}"]) for answer in answers]
+        pairs = [(row[f"predicted_total_{name}"], row[f"recent_{name}"]) for row in answers]
         assert sum(abs(new - old) for new, old in pairs) < 0.3 * sum(old for _, old in pairs)
 
 
@@ -129,7 +129,8 @@ def test_recursive_forecast(spark, data):
     for series, rows in steps.items():
         history = list(QUANTITIES[series])
         for row in rows:
-            assert (row.lag_1, row.rolling_mean_4) == pytest.approx((history[-1], fmean(history[-4:])))
+            assert row.lag_1 == history[-1]
+            assert row.rolling_mean_4 == pytest.approx(fmean(history[-4:]))
             history.append(row.predicted_total_qty)
 
 
@@ -178,5 +179,6 @@ def test_approx_shipment_profile(spark, data):
         rows = months.pop(month)
         parts = [slice(2, 3), slice(3, 4), slice(1, 4), slice(None)]
         assert line_count == len(rows)
-        assert estimates == pytest.approx([len({row[part] for row in rows}) for part in parts], 0.05)
+        exact = [len({row[part] for row in rows}) for part in parts]
+        assert estimates == pytest.approx(exact, rel=0.05)
     assert not months

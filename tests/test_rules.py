@@ -25,6 +25,14 @@ def test_each_cleaned_rule_sees_all_rows_and_the_first_broken_one_stops(table):
     ]
 
 
+def test_one_pass_finds_what_checking_each_stage_finds(table):
+    lines = table(LINES, [line(), line(), line("never"), *[line(series=("Nan", "B", "W"))] * 2])
+    stages = {"typed": cleaning.type_lines(lines), "cleaned": cleaning.clean_shipments(lines)}
+    checked = {stage: rows_of(rules.check_cleaned(rows)) for stage, rows in stages.items()}
+    expected = [(stage, *row) for stage, rows in checked.items() for row in rows]
+    assert rows_of(rules.check_cleaning(lines)) == sorted(expected)
+
+
 def test_an_empty_cleaned_table_breaks_no_rule(table):
     checked = rules.check_cleaned(cleaning.type_lines(table(LINES)))
     assert rows_of(checked, "violations", "stops_run") == [(0, False)] * 4

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stowcast.models.forecaster import fits_at_once
 from stowcast.operators import calls, cleaning
 from stowcast.operators.ranking import BLOCK, sorted_blocks
 from stowcast.parallel import run_together
 from stowcast.queries import accuracy, features, forecasts, planning, quality, runs, shipments
 from stowcast.schema import MEASURES
-from stowcast.settings import FeatureSettings
+from stowcast.settings import FeatureSettings, ModelSettings
 
 
 def plan_of(frame) -> str:
@@ -91,6 +92,11 @@ def test_one_large_group_is_ranked_by_all_partitions(spark, many_partitions):
     assert largest_share(sorted_blocks(rows, ["name", "id"]), BLOCK) < 0.2
 
 
+def test_large_fits_run_one_at_a_time(spark):
+    sizes = (0, 10**4, 10**12)
+    assert [fits_at_once(spark, size, ModelSettings()) for size in sizes] == [10, 10, 1]
+
+
 def test_concurrent_actions_keep_their_order_and_pass_errors_on(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

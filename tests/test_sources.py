@@ -31,9 +31,11 @@ def exports(tmp_path):
     return write_files(
         tmp_path / "raw exports",
         {
-            "a+b 100%.csv": f'{RAW_HEADER}\n2024-01-02,"TEA, ""GREEN""", W1 ,N/A,1,2,3\n\nsoon,TEA\n',
+            "a+b 100%.csv": (
+                f'{RAW_HEADER}\n2024-01-02,"TEA, ""GREEN""", W1 ,N/A,1,2,3\n\nsoon,TEA\n'
+            ),
             "swapped.csv": (
-                "﻿BRAND,Total QTY, Dock Remark ,WHSEID,CATEGORY,ACTUALSHIPDATE\r\n"
+                "\ufeffBRAND,Total QTY, Dock Remark ,WHSEID,CATEGORY,ACTUALSHIPDATE\r\n"
                 'FOAM,3,"",W2,SOAP,01/02/2024\r\nFOAM,3,wet,W2,SOAP,01/02/2024'
             ),
             "header only.csv": f"\n{RAW_HEADER}\n",
@@ -82,7 +84,8 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path, contents):
 def test_a_csv_file_that_holds_no_raw_lines_keeps_its_own_columns(spark, tmp_path):
     folder = write_files(tmp_path, {"upload.csv": "Week Start,total_qty\n2024-01-01,NaN\n"})
     upload = read_input(spark, f"{folder}/upload.csv")
-    assert (upload.columns, rows_of(upload)) == (["Week Start", "total_qty"], [("2024-01-01", None)])
+    assert upload.columns == ["Week Start", "total_qty"]
+    assert rows_of(upload) == [("2024-01-01", None)]
 
 
 def test_a_csv_copy_loses_nothing_and_replaces_the_last_one(spark, table, tmp_path):
