@@ -17,6 +17,7 @@ from stowcast.operators.splits import split_by_time
 from stowcast.parallel import run_together
 from stowcast.plans import end_to_end
 from stowcast.plans.forecast import forecast
+from stowcast.plans.planning import refresh_planning_tables
 from stowcast.plans.train import store_backtest, stored_predictions, train
 from stowcast.queries.demand import weekly_demand
 from stowcast.queries.features import holiday_calendar, model_frame
@@ -73,10 +74,21 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(*_calls(spark, data_dir), settings).forecasts
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quantity model's one-week-ahead forecast of every holdout row."""
-    frame = materialize(model_frame(spark, data_dir))
-    return evaluation.evaluate_holdout(frame, "total_qty", STANDARD).predictions
+def holdout_predictions(spark: SparkSession, data_dir: str, target: str = "total_qty") -> DataFrame:
+    """A model's one-week-ahead forecast of every holdout row."""
+    frame = materialize(model_frame(spark, data_dir, target))
+    return evaluation.evaluate_holdout(frame, target, STANDARD).predictions
+
+
+def plan_from_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planning job on the holdout forecasts of both models, instead of published ones."""
+
+    def fit_and_predict(target: str) -> DataFrame:
+        return materialize(holdout_predictions(spark, data_dir, target))
+
+    predictions = run_together(spark, [partial(fit_and_predict, target) for target in MEASURES])
+    weekly, views = weekly_demand(spark, data_dir), load_table(spark, data_dir, "planner_views")
+    return refresh_planning_tables(weekly, *predictions, views, job_settings(spark, data_dir).paths)
 
 
 def holdout_four_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowcast.sources.tables import store_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -30,3 +32,8 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, for steps that read it several times."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def materialize_by_column(table: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide tables that steps read only in part."""
+    return store_table(table, scratch_folder(table.sparkSession, "table"))

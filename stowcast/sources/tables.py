@@ -109,14 +109,16 @@ def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_load(
     table: DataFrame, path: str, partition_by: Sequence[str] = (), *, first: bool = False
-) -> None:
-    """Add rows to a growing table, or start it anew with the ``first`` load.
+) -> str:
+    """Add rows to a growing table, or start it anew with the ``first`` load; return their ``LOAD``.
 
     Each load lands in folders of its own. A plain append would share its staging folder with
     a writer that was killed, and commit that writer's leftovers along with its own rows.
     """
-    load = _balanced(table, partition_by).withColumn(LOAD, F.lit(f"load-{uuid.uuid4().hex}"))
-    _write(load, path, [*partition_by, LOAD], "static" if first else "dynamic")
+    load = f"load-{uuid.uuid4().hex}"
+    rows = _balanced(table, partition_by).withColumn(LOAD, F.lit(load))
+    _write(rows, path, [*partition_by, LOAD], "static" if first else "dynamic")
+    return load
 
 
 def export_csv(table: DataFrame, folder: str) -> None:

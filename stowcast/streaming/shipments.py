@@ -2,7 +2,8 @@
 
 A line may come months late, or again years after it was first sent, so no watermark is safe, and
 streaming state would have to hold every shipment ever seen. These queries keep no state. The
-cleaned table is the memory: each batch is compared with just the months that it touches.
+cleaned table is the memory: each batch is compared with just the months that it touches, and only
+its new shipments are summed.
 """
 
 from pyspark.sql import DataFrame

@@ -26,6 +26,8 @@ from tests.samples import (
     write_export,
 )
 
+RESENT = "2024-01-01,tea,w1,leaf,4,1"
+
 
 @pytest.fixture
 def raw(settings):
@@ -45,7 +47,7 @@ def test_misspelled_settings_are_refused(tmp_path, text):
 
 def test_preprocessing_stores_both_tables_and_accounts_for_each_line(spark, settings, raw, caplog):
     write_export(raw / "b.csv", [*weekly_rows([4, 8, -1]), ("never", *TEA, 1, 1)])
-    (raw / "a.csv").write_text(f"Load ID,Reason,{RAW_HEADER}\nL7,rush,2024-01-01,tea,w1,leaf,4,1\n")
+    (raw / "a.csv").write_text(f'Load ID,Reason,"No. (a,b)",{RAW_HEADER}\nL7,rush,,{RESENT}\n')
     for _ in range(2):
         preprocess(spark, settings)
 

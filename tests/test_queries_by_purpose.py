@@ -61,6 +61,10 @@ def data(table, tmp_path_factory):
         "holiday_calendar": [("tet", date(year, 2, 1), 28) for year in (2023, 2024, 2025, 2025)],
         "call_history": [(1, *row) for row in past] + [(2, *row) for row in past + past[:1]],
         "call_requests": [(call_id, *row) for call_id in (1, 2) for row in asked],
+        "planner_views": [
+            (1, "all", None, None, None, week(START), week(WEEKS), 0.0),
+            (2, "none", [], None, None, week(START), week(WEEKS), 1.0),
+        ],
         "forecast_runs": [run("a", metrics=json.dumps({"wmape": 0.25}))],
     }
     folder = str(tmp_path_factory.mktemp("data"))
@@ -81,6 +85,14 @@ def test_holdout_predictions(spark, data):
     assert_beats_the_last_value(result, "total_qty", "total_qty_lag_1", "predicted_total_qty")
 
 
+def test_plan_from_trained_models(spark, data):
+    everything, nothing = sorted(forecasts.plan_from_trained_models(spark, data).collect())
+    assert (everything.history_rows, everything.forecast_rows) == (len(WEEKLY), HOLDOUT_ROWS)
+    assert abs(everything.forecast_bias) < 0.05 and everything.wmape_status == "Stable"
+    assert everything.forecast_cbm == pytest.approx(everything.forecast_qty / 4, rel=0.05)
+    assert (nothing.forecast_rows, nothing.forecast_qty) == (0, None)
+
+
 def test_holdout_four_weeks_ahead(spark, data):
     seasons = forecasts.holdout_four_weeks_ahead(spark, data).collect()
     assert sum(row.row_count for row in seasons) == sum(day >= SPLIT for day in frame_weeks(15, 8))
