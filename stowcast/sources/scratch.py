@@ -11,13 +11,13 @@ from stowcast.sources.tables import store_table
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset, because
-    only there do all tasks see the same temporary folder.
+    It lies under ``spark.checkpoint.dir``. Only a session on a single machine may leave that
+    unset, because only there do all tasks see the same temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stowcast-"))
     return context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""The commands, all on one output folder in which ``train`` has run on made-up exports."""
+"""The commands, most on one output folder in which ``train`` has run on made-up exports."""
 
 import json
 from pathlib import Path
@@ -11,15 +11,19 @@ from stowcast.functions.metrics import wmape
 from stowcast.operators.accuracy import DIMENSIONS
 from stowcast.plans.train import stored_predictions
 from stowcast.schema import MEASURES, WEEKLY_SCHEMA
-from stowcast.settings import load_settings
+from stowcast.settings import Paths, load_settings
 from stowcast.sources.tables import import_csv, read_stored
 from tests.samples import (
+    LINES,
+    TEA,
     WEEKLY_HEADER,
+    line,
     read_json,
     rows_of,
     seasonal_panel,
     values_of,
     week,
+    weekly_rows,
     write_export,
 )
 
@@ -113,6 +117,17 @@ def test_the_weekly_table_is_exported_with_its_six_columns(spark, command, train
     assert rows_of(exported) == sorted(PANEL)
 
 
+def test_deliveries_are_merged_from_csv_and_followed_as_parquet(spark, table, tmp_path):
+    output, feed = str(tmp_path / "output"), str(tmp_path / "feed")
+    delivery = write_export(tmp_path / "delivery.csv", weekly_rows([4, 8]))
+    table(LINES, [line(str(week(1)), qty="8", cbm="2"), line(str(week(2)))]).write.parquet(feed)
+    for _ in range(2):
+        assert main(["merge", delivery, "--output", output]) == 0
+        assert main(["follow", feed, "--output", output]) == 0
+    weekly = read_stored(spark, Paths(output=output).table("weekly"))
+    assert rows_of(weekly) == [*weekly_rows([4, 8]), (week(2), *TEA, 10, 1)]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [("runs", "--limit", "0"), ("runs", "--id", "x"), ("export", "../up"), ("export", "none")],

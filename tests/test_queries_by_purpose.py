@@ -6,6 +6,7 @@ starts two years before the holdouts, since a model only knows the seasons that
 
 import json
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from itertools import groupby
 from statistics import fmean
@@ -73,34 +74,48 @@ def data(table, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data):
+    """The query of each selected test, all running side by side: small fits leave cores idle."""
+    queries = vars(forecasts) | vars(runs) | vars(shipments)
+    tests = [item.name for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(queries[name[len("test_") :]], spark, data) for name in tests}
+
+
+@pytest.fixture
+def result(request, started):
+    """The result of the query that the test is named after."""
+    return started[request.node.name].result()
+
+
 def assert_beats_the_last_value(result, actual, last_value, forecast):
     actuals, last_values, predictions = np.array(rows_of(result, actual, last_value, forecast)).T
     assert predictions.min() >= 0
     assert abs(actuals - predictions).sum() < abs(actuals - last_values).sum()
 
 
-def test_holdout_predictions(spark, data):
-    result = forecasts.holdout_predictions(spark, data)
+def test_holdout_predictions(result):
     assert result.count() == HOLDOUT_ROWS
     assert_beats_the_last_value(result, "total_qty", "total_qty_lag_1", "predicted_total_qty")
 
 
-def test_plan_from_trained_models(spark, data):
-    everything, nothing = sorted(forecasts.plan_from_trained_models(spark, data).collect())
+def test_plan_from_trained_models(result):
+    everything, nothing = sorted(result.collect())
     assert (everything.history_rows, everything.forecast_rows) == (len(WEEKLY), HOLDOUT_ROWS)
     assert abs(everything.forecast_bias) < 0.05 and everything.wmape_status == "Stable"
     assert everything.forecast_cbm == pytest.approx(everything.forecast_qty / 4, rel=0.05)
     assert (nothing.forecast_rows, nothing.forecast_qty) == (0, None)
 
 
-def test_holdout_four_weeks_ahead(spark, data):
-    seasons = forecasts.holdout_four_weeks_ahead(spark, data).collect()
+def test_holdout_four_weeks_ahead(result):
+    seasons = result.collect()
     assert sum(row.row_count for row in seasons) == sum(day >= SPLIT for day in frame_weeks(15, 8))
     assert sum((row.wmape - row.naive_wmape) * row.actual_sum for row in seasons) < 0
 
 
-def test_walk_forward_metrics(spark, data):
-    folds = sorted(forecasts.walk_forward_metrics(spark, data).collect())
+def test_walk_forward_metrics(result):
+    folds = sorted(result.collect())
     assert [(SPLIT - fold.cutoff_week).days for fold in folds] == [35, 28, 21, 14]
     for fold in folds:
         assert fold.train_rows == sum(day <= fold.cutoff_week for day in frame_weeks())
@@ -108,14 +123,13 @@ def test_walk_forward_metrics(spark, data):
     assert fmean(fold.wmape for fold in folds) < fmean(fold.naive_wmape for fold in folds)
 
 
-def test_model_save_load(spark, data):
-    result = forecasts.model_save_load(spark, data)
+def test_model_save_load(result):
     assert result.where("predicted_before = predicted_after").count() == HOLDOUT_ROWS
     assert_beats_the_last_value(result, "total_cbm", "total_cbm_lag_1", "predicted_after")
 
 
-def test_batch_forecast(spark, data):
-    answers = forecasts.batch_forecast(spark, data).collect()
+def test_batch_forecast(result):
+    answers = result.collect()
     assert [answer.call_id for answer in answers] == [1] * (SERIES + 1)
     for answer in answers:
         assert answer.recent_qty == pytest.approx(fmean(QUANTITIES[answer[2:5]][-12:]))
@@ -124,17 +138,17 @@ def test_batch_forecast(spark, data):
         assert sum(abs(new - old) for new, old in pairs) < 0.3 * sum(old for _, old in pairs)
 
 
-def test_next_week_capacity_plan(spark, data):
-    plan = forecasts.next_week_capacity_plan(spark, data).collect()
+def test_next_week_capacity_plan(result):
+    plan = result.collect()
     assert {row.week_start for row in plan} == {week(WEEKS)}
     assert {row.whseid for row in plan if row.uncovered_series} == {"ZERO", "SHORT"}
     forecast, recent = (sum(row[name] for row in plan) for name in ("forecast_cbm", "recent_cbm"))
     assert forecast == pytest.approx(recent, rel=0.25)
 
 
-def test_recursive_forecast(spark, data):
+def test_recursive_forecast(result):
     steps = defaultdict(list)
-    for row in forecasts.recursive_forecast(spark, data).orderBy("step").collect():
+    for row in result.orderBy("step").collect():
         steps[row[:3]].append(row)
     assert [row.predicted_total_qty for row in steps.pop(ZERO_WEEK)] == [None] * 4
     assert len(steps) == SERIES + 1
@@ -146,48 +160,47 @@ def test_recursive_forecast(spark, data):
             history.append(row.predicted_total_qty)
 
 
-def test_train_from_shipments(spark, data):
-    metrics = forecasts.train_from_shipments(spark, data).collect()
+def test_train_from_shipments(result):
+    metrics = result.collect()
     assert sorted(row.target for row in metrics) == ["total_cbm", "total_qty"]
     for row in metrics:
         assert (row.train_rows, row.test_rows) == (len(frame_weeks()) - HOLDOUT_ROWS, HOLDOUT_ROWS)
         assert row.split_date == SPLIT and row.wmape < row.naive_wmape
 
 
-def test_train_from_stored_weekly(spark, data):
-    result = forecasts.train_from_stored_weekly(spark, data)
+def test_train_from_stored_weekly(result):
     assert result.count() == 2 * sum(day.year == 2025 for day in frame_weeks())
     for target in ("total_qty", "total_cbm"):
         rows = result.where(result.target == target)
         assert_beats_the_last_value(rows, "actual", "lag_1", "predicted")
 
 
-def test_analyze_train_report(spark, data):
+def test_analyze_train_report(result):
     dataset = (len(WEEKLY), week(START), week(WEEKS - 1), sum(row[4] for row in WEEKLY), 0)
-    results = forecasts.analyze_train_report(spark, data).collect()
+    results = result.collect()
     assert [row[1:6] for row in results] == [dataset] * 2
     assert all(row.wmape < row.naive_wmape for row in results)
 
 
-def test_findings_report(spark, data):
-    found = {row[:2]: row.amount for row in runs.findings_report(spark, data).collect()}
+def test_findings_report(result):
+    found = {row[:2]: row.amount for row in result.collect()}
     assert (found["dataset", "rows"], found["wmape", "target"]) == (len(WEEKLY), 0.25)
     assert ("action", "compare_segments") in found and ("action", "fix_errors") not in found
 
 
-def test_approx_outlier_fences(spark, data):
-    for fences in shipments.approx_outlier_fences(spark, data).collect():
+def test_approx_outlier_fences(result):
+    for fences in result.collect():
         values = np.array([row[4 if fences.measure == "total_qty" else 5] for row in WEEKLY])
         outside = (values < fences.lower_fence) | (values > fences.upper_fence)
         assert (fences.value_count, fences.outlier_count) == (len(values), outside.sum())
         assert (values < fences.q1).mean() <= 0.25 <= (values <= fences.q1).mean()
 
 
-def test_approx_shipment_profile(spark, data):
+def test_approx_shipment_profile(result):
     months = defaultdict(list)
     for row in WEEKLY + WEEKLY[:99]:
         months[row[0].replace(day=1)].append(row)
-    for month, line_count, *estimates in shipments.approx_shipment_profile(spark, data).collect():
+    for month, line_count, *estimates in result.collect():
         rows = months.pop(month)
         parts = [slice(2, 3), slice(3, 4), slice(1, 4), slice(None)]
         assert line_count == len(rows)
