@@ -1,5 +1,6 @@
 """Turn untrusted text cells into typed values. A bad cell becomes null; nothing here raises."""
 
+import string
 import sys
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ WHITE_SPACE = (
 )
 
 # Spark's casts accept more than a sender can have meant ("12d", "2024-1", year 0), so the shape
-# of a cell is checked first and the cast only decides whether the value is real.
+# of a cell is checked first and the cast only decides whether the value is real. A pattern costs
+# more than the cast itself, so only the cells that fail a quicker test of their shape meet one.
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _ISO_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
@@ -58,10 +60,33 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
+def _starts_with_nonzero_digit(text: Column) -> Column:
+    return (text >= "1") & (text < ":")
+
+
+def _ends_with_digit(text: Column) -> Column:
+    return F.lit(string.digits).contains(F.substring(text, -1, 1))
+
+
+def _is_plain_number(text: Column) -> Column:
+    """True only where a cast sees a decimal or nothing: no padding, word, suffix or ``0x``."""
+    return (_starts_with_nonzero_digit(text) | text.startswith("0.")) & _ends_with_digit(text)
+
+
+def _is_plain_timestamp(text: Column) -> Column:
+    """True only where the separators leave no room for short fields, a fraction or a zone."""
+    length = F.octet_length(text)
+    has_date = (F.instr(text, "-") == 5) & (F.substring(text, 8, 1) == "-")
+    has_time = (length == 19) & (F.instr(text, ":") == 14) & (F.substring(text, 17, 1) == ":")
+    is_bare = _starts_with_nonzero_digit(text) & _ends_with_digit(text)
+    return has_date & ((length == 10) | has_time) & is_bare
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction and exponent; -0 reads as 0."""
     stripped = strip(text)
-    decimal = F.when(text.rlike(_DECIMAL), text).when(stripped.rlike(_DECIMAL), stripped)
+    is_decimal = _is_plain_number(text) | text.rlike(_DECIMAL)
+    decimal = F.when(is_decimal, text).when(stripped.rlike(_DECIMAL), stripped)
     # The remainder by infinity keeps a finite number and turns an overflow into NaN. Unlike a
     # comparison it names the parsed value once, so the cell is parsed once.
     number = decimal.try_cast("double") % float("inf") + 0.0
@@ -71,9 +96,11 @@ def parse_number(text: Column) -> Column:
 def parse_ship_time(text: Column) -> Column:
     """A local timestamp from ``yyyy-MM-dd``, with an optional ``HH:mm:ss``, or ``MM/dd/yyyy``."""
     stripped = strip(text)
+    year_first = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
     reordered = F.regexp_replace(stripped, _MONTH_FIRST_DATE, "$3-$1-$2")
     return (
-        F.when(text.rlike(_ISO_TIMESTAMP), text)
+        F.when(_is_plain_timestamp(text), text)
+        .when(text.rlike(_MONTH_FIRST_DATE), year_first)
         .when(stripped.rlike(_MONTH_FIRST_DATE), reordered)
         .when(stripped.rlike(_ISO_TIMESTAMP), stripped)
         .try_cast("timestamp_ntz")

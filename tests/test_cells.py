@@ -3,6 +3,7 @@
 import math
 import re
 from datetime import date, datetime
+from itertools import combinations, product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,15 @@ def parsed(table, parser, texts):
     return dict(frame.select("text", parser(F.col("text"))).collect())
 
 
+def mistyped(text, characters):
+    """Every way to replace up to two characters of a text by some of the given ones."""
+    return {
+        text[:i] + first + text[i + 1 : j] + second + text[j + 1 :]
+        for i, j in combinations(range(len(text)), 2)
+        for first, second in product(characters + text[i], characters + text[j])
+    }
+
+
 def test_numbers_may_have_sign_fraction_exponent_and_padding(table):
     expected = {"+12": 12, "12.": 12, ".5": 0.5, "1.2E+01": 12, "-3": -3, "\u00a0 7\t": 7}
     assert parsed(table, cells.parse_number, expected) == expected
@@ -43,6 +53,30 @@ def test_numbers_agree_with_python(table, texts):
     assert parsed(table, cells.parse_number, texts) == {text: by_hand(text) for text in texts}
 
 
+def test_mistyped_numbers_are_read_only_if_they_are_decimals(table):
+    def by_hand(text):
+        is_decimal = re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *", text)
+        return float(text) if is_decimal and math.isfinite(float(text)) else None
+
+    sound = ("12", "0.125", "1.5e1", "0x1p3")
+    texts = set().union(*(mistyped(text, "01+-.edfxp_, \x01\u0663") for text in sound))
+    assert parsed(table, cells.parse_number, texts) == {text: by_hand(text) for text in texts}
+
+
+def test_mistyped_ship_times_are_read_only_if_they_are_real(table):
+    def by_hand(text):
+        iso = re.sub(r"^(..)/(..)/(....)$", r"\3-\1-\2", text.strip())
+        try:
+            is_complete = re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?", iso)
+            return datetime.fromisoformat(iso) if is_complete else None
+        except ValueError:
+            return None
+
+    sound = ("2024-11-12", "2024-11-12 10:11:12", "11/12/2024")
+    texts = set().union(*(mistyped(text, "019+-.:/ TZ\x01") for text in sound))
+    assert parsed(table, cells.parse_ship_time, texts) == {text: by_hand(text) for text in texts}
+
+
 def test_ship_times_in_each_accepted_form(table):
     expected = {
         "2024-03-04": datetime(2024, 3, 4),
