@@ -33,12 +33,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it is absent."""
+def child_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match ``glob``; none if it is absent."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+    return sorted(status.getPath().getName() for status in system.listStatus(location, matching))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

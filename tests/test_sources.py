@@ -62,6 +62,13 @@ def test_each_file_is_checked_for_headers_and_dates(spark, exports):
     ]
 
 
+def test_an_export_that_is_hidden_by_its_name_is_reported(spark, tmp_path, caplog):
+    for name in ("a.csv", "_b.csv", "_SUCCESS"):
+        write_export(tmp_path / name, weekly_rows([1]))
+    assert values_of(read_raw_exports(spark, str(tmp_path)), "source_file") == ["a.csv"]
+    assert [text.split()[0] for text in caplog.messages if "hidden" in text] == ["_b.csv"]
+
+
 def test_a_file_that_is_read_in_many_splits_has_one_header(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 2_000)
     lines = read_raw_exports(spark, write_export(tmp_path / "big.csv", weekly_rows(range(300))))
