@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowcast.models.forecaster import fits_at_once
-from stowcast.operators import calls, cleaning
+from stowcast.operators import calls, cleaning, joins
 from stowcast.operators.ranking import BLOCK, sorted_blocks
 from stowcast.parallel import run_together
 from stowcast.queries import accuracy, features, forecasts, planning, quality, runs, shipments
 from stowcast.schema import MEASURES
 from stowcast.settings import FeatureSettings, ModelSettings
 
+# The JVM only interprets methods of more bytes than this, which is many times slower.
+JVM_COMPILER_LIMIT = 8_000
+
 
 def plan_of(frame) -> str:
     """The physical plan, without the plans of its subqueries."""
@@ -92,6 +95,45 @@ def test_one_large_group_is_ranked_by_all_partitions(spark, many_partitions):
     assert largest_share(sorted_blocks(rows, ["name", "id"]), BLOCK) < 0.2
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    stored = spark.range(100_000).selectExpr("id", "string(id % 7) AS name")
+    keys = spark.range(96_000, 104_000).selectExpr("id", "string(id % 7) AS name")
+    passed = joins.possible_matches(stored, keys, 8_000)
+    is_match = F.col("id") >= 96_000
+    matches, others = passed.agg(F.count_if(is_match), F.count_if(~is_match)).first()
+    assert matches == 4_000 and others < 0.05 * 96_000
+    assert shuffles(passed) == 1 and "BroadcastHashJoin" in plan_of(passed)
+
+
+def test_rows_that_pass_the_filter_by_chance_hide_no_new_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    unseen = joins.unseen_rows(spark.range(96_000, 104_000), 8_000, spark.range(100_000), ["id"])
+    assert sorted(row.id for row in unseen.collect()) == list(range(100_000, 104_000))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        shipments.clean_shipments,
+        shipments.cleaning_audit,
+        shipments.cleaning_totals,
+        shipments.duplicate_shipments,
+        shipments.monthly_by_ship_date,
+        shipments.shipment_profile,
+        shipments.approx_shipment_profile,
+        shipments.validate_clean_rules,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_code_that_parses_lines_is_small_enough_to_be_compiled(
+    spark, small_data, configure, capsys, query
+):
+    configure("spark.sql.adaptive.enabled", False)
+    query(spark, small_data).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < JVM_COMPILER_LIMIT
+
+
 def test_large_fits_run_one_at_a_time(spark):
     sizes = (0, 10**4, 10**12)
     assert [fits_at_once(spark, size, ModelSettings()) for size in sizes] == [10, 10, 1]
