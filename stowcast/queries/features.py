@@ -16,7 +16,7 @@ from stowcast.queries.demand import weekly_demand
 from stowcast.queries.presets import STANDARD, job_settings
 from stowcast.queries.shipments import raw_lines
 from stowcast.schema import MEASURES, WEEKLY_KEY
-from stowcast.sources.scratch import materialize
+from stowcast.sources.scratch import materialize_by_column
 from stowcast.sources.tables import load_table
 
 FIRST_NEW_WEEK = date(2025, 11, 3)
@@ -102,7 +102,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of every frame row's feature vector, with indicators learned from training."""
-    frame = materialize(model_frame(spark, data_dir))
+    frame = materialize_by_column(model_frame(spark, data_dir))
     train = frame.where(week_before(STANDARD.validation.split_date))
     encoder = IndicatorEncoder.fit(train, features.numeric_features(frame))
     return describe_vectors(encoder.transform(frame).select(*WEEKLY_KEY, *SLOT_COLUMNS, FEATURES))

@@ -24,7 +24,7 @@ from stowcast.queries.features import holiday_calendar, model_frame
 from stowcast.queries.presets import STANDARD, job_settings
 from stowcast.schema import HORIZON, MEASURES, SERIES_KEYS, WEEK, WEEKLY_KEY, predicted
 from stowcast.settings import FULL_SIZE_PRESET
-from stowcast.sources.scratch import materialize, scratch_folder
+from stowcast.sources.scratch import materialize, materialize_by_column, scratch_folder
 from stowcast.sources.tables import load_table
 
 
@@ -40,7 +40,7 @@ def _timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _standard_forecaster(spark: SparkSession, data_dir: str, target: str) -> Forecaster:
     """A one-week model, fitted on the weekly demand before the standard split date."""
     frame = model_frame(spark, data_dir, target)
-    train_rows = materialize(frame.where(week_before(STANDARD.validation.split_date)))
+    train_rows = materialize_by_column(frame.where(week_before(STANDARD.validation.split_date)))
     return fit_forecaster(train_rows, target, STANDARD)
 
 
@@ -76,7 +76,7 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str, target: str = "total_qty") -> DataFrame:
     """A model's one-week-ahead forecast of every holdout row."""
-    frame = materialize(model_frame(spark, data_dir, target))
+    frame = materialize_by_column(model_frame(spark, data_dir, target))
     return evaluation.evaluate_holdout(frame, target, STANDARD).predictions
 
 
@@ -94,21 +94,21 @@ def plan_from_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_four_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of a four-week quantity model, in peak and in ordinary weeks."""
     settings = STANDARD.with_horizon(4)
-    frame = materialize(model_frame(spark, data_dir, horizon=settings.features.horizon))
+    frame = materialize_by_column(model_frame(spark, data_dir, horizon=settings.features.horizon))
     predictions = evaluation.evaluate_holdout(frame, "total_qty", settings).predictions
     return evaluation.accuracy_by_season(predictions, "total_qty", settings.features)
 
 
 def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored backtest of the quantity model: one refit and one row per cutoff."""
-    frame = materialize(model_frame(spark, data_dir))
+    frame = materialize_by_column(model_frame(spark, data_dir))
     return store_backtest(frame, "total_qty", job_settings(spark, data_dir))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume model's holdout forecasts before saving it and after loading it again."""
     target, folder = "total_cbm", scratch_folder(spark, "models")
-    frame = materialize(model_frame(spark, data_dir, target))
+    frame = materialize_by_column(model_frame(spark, data_dir, target))
     train_rows, rows = split_by_time(frame, STANDARD.validation.split_date)
     fitted = fit_forecaster(train_rows, target, STANDARD)
     fitted.save(spark, folder)

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Splits a join's hot keys even where that costs a later step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Frees a materialized table's files once nothing uses it, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
