@@ -43,12 +43,17 @@ def child_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a UTF-8 file through a draft and a rename, so that no reader sees half of it."""
+    """Write a UTF-8 file so that no reader sees half of it."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file through a draft and a rename, so that no reader sees half of it."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
