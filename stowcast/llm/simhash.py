@@ -11,17 +11,17 @@ share are not joined with themselves; their members are linked exactly by anothe
 """
 
 from collections.abc import Collection
-from itertools import combinations, pairwise, repeat
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowcast.llm.components import connected_components
 from stowcast.llm.groups import one_row_per_group, salt, with_group_values
+from stowcast.llm.hashing import xxh64_of_spans
 from stowcast.llm.ragged import bounds_of, from_binary, row_numbers
 from stowcast.llm.tasks import map_text
 from stowcast.operators.joins import broadcast_if_small
@@ -48,11 +48,8 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     shingle_bounds = bounds_of(np.where(words > 0, words - width + 1, 0))
     text = row_numbers(shingle_bounds)
     first = np.arange(len(text)) + (word_bounds - shingle_bounds)[text]
-    starts, stops = word_starts[first].tolist(), (word_starts[first + width[text]] - 1).tolist()
-
-    shingles = map(spaced.tobytes().__getitem__, map(slice, starts, stops))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(text))
-    return hashes, shingle_bounds
+    starts, stops = word_starts[first], word_starts[first + width[text]] - 1
+    return xxh64_of_spans(spaced.tobytes(), starts, stops, _SEED), shingle_bounds
 
 
 def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from stowcast.llm.components import connected_components
+from stowcast.llm.hashing import xxh64_of_spans
 from stowcast.llm.simhash import drop_near_duplicates, fingerprints, near_duplicates, near_links
 from tests.llm.texts import ODD_ROWS, bag, prose
 
@@ -36,6 +38,13 @@ def near_pairs(nodes, max_distance: int) -> list[tuple]:
     return [(a, b) for a in nodes for b in nodes if ((a ^ b) % 2**64).bit_count() <= max_distance]
 
 
+def test_spans_of_every_length_hash_as_in_the_library():
+    content = random.Random(1).randbytes(70)
+    starts, stops = np.triu_indices(len(content) + 1)
+    expected = [xxhash.xxh64_intdigest(content[a:b], 42) for a, b in zip(starts, stops)]
+    assert xxh64_of_spans(content, starts, stops, 42).tolist() == expected
+
+
 @pytest.mark.parametrize("width", [1, 3])
 def test_fingerprints_follow_their_definition(documents, width):
     short = [(1, "One"), (2, " one\x0bTWO "), (3, "É a\xa0b c d"), (4, "a a a a a b")]
