@@ -84,30 +84,44 @@ def _mask(bits: Collection[int]) -> int:
 
 
 def _signatures(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """``fingerprint, variant, rest, side``: every segment whole, and with each bit as a wildcard.
+    """Adds ``segment, variant, rest, side``: every segment whole, and with each bit as a wildcard.
 
     ``side`` is the bit under the wildcard, or null for a whole segment.
     """
     segments = max_distance // 2 + 1
     cuts = [_BITS * number // segments for number in range(segments + 1)]
     masks = [
-        (_mask(set(range(start, stop)) - wildcard), _mask(wildcard))
-        for start, stop in pairwise(cuts)
+        (segment, _mask(set(range(start, stop)) - wildcard), _mask(wildcard))
+        for segment, (start, stop) in enumerate(pairwise(cuts))
         for wildcard in [set(), *({bit} for bit in range(start, stop))]
     ]
     variants = ", ".join(
-        f"named_struct('variant', {number}, 'kept', {kept}L, 'wildcard', {wildcard}L)"
-        for number, (kept, wildcard) in enumerate(masks)
+        f"struct({segment} AS segment, {number} AS variant, {kept}L AS kept, {bit}L AS wildcard)"
+        for number, (segment, kept, bit) in enumerate(masks)
     )
     under_wildcard = F.col("fingerprint").bitwiseAND(F.col("wildcard")) != 0
-    return nodes.select("fingerprint", F.inline(F.expr(f"array({variants})"))).select(
-        "fingerprint",
+    return nodes.select("*", F.inline(F.expr(f"array({variants})"))).select(
+        *nodes.columns,
+        "segment",
         "variant",
         F.col("fingerprint").bitwiseAND(F.col("kept")).alias("rest"),
         F.when(F.col("wildcard") != 0, under_wildcard).alias("side"),
     )
 
 
+def _crowded(signatures: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """``variant, rest`` of the segments that too many fingerprints share, and of their variants.
+
+    A variant covers just two values of a segment, so only whole segments have to be counted.
+    """
+    whole = signatures.where(F.col("side").isNull())
+    sizes = whole.groupBy(
+        F.col("segment").alias("full"), F.col("rest").alias("fingerprint")
+    ).count()
+    variants = _signatures(sizes.where(F.col("count") > max_bucket), max_distance)
+    return variants.where(F.col("segment") == F.col("full")).select("variant", "rest").distinct()
+
+
 def _verified_pairs(signatures: DataFrame, max_distance: int) -> DataFrame:
     """Join equal signatures and keep the pairs that are near enough.
 
@@ -143,7 +157,7 @@ def _links_through_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
 def near_links(nodes: DataFrame, max_distance: int = 2, max_bucket: int = 128) -> DataFrame:
     """``left, right`` links that connect all distinct fingerprints within ``max_distance`` bits.
 
-    A signature with more than ``max_bucket`` fingerprints is crowded. Its members are linked
+    A segment that over ``max_bucket`` fingerprints share is crowded. Its members are linked
     through midpoints instead of pairs, so ``max_bucket`` changes the cost but no component.
     """
     if not 0 <= max_distance <= 6:
@@ -151,11 +165,13 @@ def near_links(nodes: DataFrame, max_distance: int = 2, max_bucket: int = 128) -
     bucket = ["variant", "rest"]
     # Each node becomes dozens of rows, so the nodes are dealt out more widely than their size asks.
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signatures = _signatures(nodes.repartition(tasks, "fingerprint"), max_distance)
-    sizes = signatures.groupBy(*bucket).agg(F.count("*").alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > max_bucket))
-    crowded = broadcast_if_small(crowded, crowded.count())
+    spread = nodes.select("fingerprint").repartition(tasks, "fingerprint")
+    signatures = _signatures(spread, max_distance)
+    crowded = materialize(_crowded(signatures, max_distance, max_bucket))
+    if not (count := crowded.count()):
+        return _verified_pairs(signatures, max_distance)
 
+    crowded = broadcast_if_small(crowded, count)
     pairs = _verified_pairs(signatures.join(crowded, bucket, "left_anti"), max_distance)
     crowd = signatures.join(crowded, bucket, "left_semi").select("fingerprint").distinct()
     return pairs.unionByName(_links_through_midpoints(crowd, max_distance))
