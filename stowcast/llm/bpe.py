@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stowcast.llm.merges import Vocabulary
 from stowcast.llm.pretokens import Pretokens, fill_missing
 from stowcast.llm.ragged import from_binary, from_lists, to_binary, to_lists
-from stowcast.llm.tasks import batch_slices, map_text, ship_package, whole_text
+from stowcast.llm.tasks import batch_slices, map_text, prepare_workers, whole_text
 from stowcast.llm.transducer import Transducer, compile_transducer
 from stowcast.sources import files
 from stowcast.sources.scratch import scratch_folder
@@ -25,7 +25,7 @@ from stowcast.sources.scratch import scratch_folder
 MAX_LEXICON_WORD_BYTES = 64
 
 # A task sums its word counts whenever it holds this many.
-_PENDING_COUNTS = 1_000_000
+_PENDING_COUNTS = 600_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,9 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     yield from summed(pending)
                     pending = []
         yield from summed(pending) if pending else ()
+        pa.default_memory_pool().release_unused()
 
-    ship_package()
+    prepare_workers()
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word binary, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("occurrences"))
 
@@ -106,7 +107,7 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null gives an empty text, unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
-    ship_package()
+    prepare_workers()
 
     def as_packed(rows: pa.Array) -> pa.Array:
         if not pa.types.is_nested(rows.type):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stowcast.errors import InvalidDataError
 from stowcast.llm.chains import continues, viterbi
 from stowcast.llm.ragged import row_bounds, row_numbers, row_sums, to_lists, to_structs
-from stowcast.llm.tasks import BATCH_BYTES, batch_slices, map_text, ship_package, whole_text
+from stowcast.llm.tasks import BATCH_BYTES, batch_slices, map_text, prepare_workers, whole_text
 from stowcast.llm.words import SPACE, Folded, Words, character_kinds
 
 UNDETERMINED = "und"
@@ -39,6 +39,9 @@ _BUCKETS = 2**_BUCKET_BITS
 _ORDERS = 4
 _MIXER = np.uint32(0x9E3779B1)
 
+# A task sums the counts of the languages that it has met most recently.
+_LANGUAGES_PER_TASK = 16
+
 # Scores are whole hundredths of a nat, which keeps sums and ties exact.
 _UNITS = 100
 _UNSEEN_SHARE = 0.01
@@ -116,14 +119,22 @@ def _feature_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+
+    def hand_on(language: int) -> pa.RecordBatch:
+        counts = totals.pop(language)
+        features = np.flatnonzero(counts)
+        return pa.record_batch({"cell": language * len(counts) + features, "n": counts[features]})
+
     for batch in batches:
         languages = batch["language"].to_numpy()
-        for language in np.unique(languages):
+        for language in np.unique(languages).tolist():
             texts = batch["text"].filter(languages == language)
-            counts = sum(_feature_counts(texts[rows]) for rows in batch_slices(texts))
-            features = np.flatnonzero(counts)
-            cells = language * len(counts) + features
-            yield pa.record_batch({"cell": cells, "n": counts[features]})
+            counts = (_feature_counts(texts[rows]) for rows in batch_slices(texts))
+            totals[language] = sum(counts, totals.pop(language, 0))
+            if len(totals) > _LANGUAGES_PER_TASK:
+                yield hand_on(next(iter(totals)))
+    yield from map(hand_on, list(totals))
 
 
 def fit_language_model(labelled: DataFrame, min_script_share: float = 0.02) -> LanguageModel:
@@ -140,7 +151,7 @@ def fit_language_model(labelled: DataFrame, min_script_share: float = 0.02) -> L
 
     counts = np.zeros((len(names), _BUCKETS + _SCRIPT_CODES))
     if names:
-        ship_package()
+        prepare_workers()
         number = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1
         rows = known.select(number.alias("language"), whole_text().alias("text"))
         partial = rows.mapInArrow(_count_features, "cell long, n long")

@@ -18,9 +18,14 @@ from stowcast.sources import files
 from stowcast.sources.scratch import scratch_folder
 
 # Array code needs some tens of bytes of memory per byte of text in its batch.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 3 * 2**20
 BATCH_ROWS = 4096
 
+# Spark's own limit on a transfer suits short rows. With documents, the JVM and the worker would
+# each keep several buffers of 64 MB outside the heap.
+_TRANSFER_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 2 * 2**20
+
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
 
 
@@ -32,9 +37,14 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
-def ship_package() -> None:
-    """Make stowcast importable on all executors of the session, also on those that join later."""
+def prepare_workers() -> None:
+    """Make stowcast importable on all executors, and have texts sent to them in small batches.
+
+    A limit on Arrow transfers that the session already sets is left as it is.
+    """
     spark = SparkSession.active()
+    if spark.conf.get(_TRANSFER_LIMIT, None) is None:
+        spark.conf.set(_TRANSFER_LIMIT, _TRANSFER_BYTES)
     if spark.sparkContext in _SUPPLIED_CONTEXTS:
         return
     content = io.BytesIO()
@@ -67,7 +77,7 @@ def map_text(
     kernel: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = BATCH_BYTES
 ) -> Column:
     """A column that ``kernel`` computes from batches of the column ``text``, one value per text."""
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stowcast.llm.ragged import bounds_of, to_binary, to_lists
 from stowcast.llm.seekable import ShardReader, ShardWriter
-from stowcast.llm.tasks import BATCH_BYTES, batch_slices, ship_package, whole_text
+from stowcast.llm.tasks import BATCH_BYTES, batch_slices, prepare_workers, whole_text
 from stowcast.llm.tokenizing import TokenizerFile
 from stowcast.sources import files
 from stowcast.sources.scratch import materialize
@@ -80,7 +80,7 @@ def write_token_files(
             columns = {key: pa.array([value], pa.int64()) for key, value in numbers.items()}
             yield pa.record_batch({"shard": [name], **columns})
 
-    ship_package()
+    prepare_workers()
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -143,7 +143,7 @@ def read_token_files(
                 with system.open_input_file(f"{shards}/{row['shard']}") as file:
                     yield from _read_shard(ShardReader(file), row["start"], wanted, packed)
 
-    ship_package()
+    prepare_workers()
     manifest = read_stored(spark, table_path(folder, "manifest"))
     ids_type = "binary" if packed else "array<int>"
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
