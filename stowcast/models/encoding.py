@@ -1,22 +1,21 @@
 """From model frame rows to the ``features`` vectors that training and scoring share.
 
-An encoder learns its key values from training rows only and is stored with its model. Both kinds
-treat the keys as unordered and score keys that they have never seen.
+Both encoders rest on one vocabulary, which is learned from training rows only and stored with its
+model. Both give every known key value its own code, treat the keys as unordered, and score keys
+that they have never seen.
 """
 
-import json
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowcast.operators.joins import broadcast_if_small
 from stowcast.operators.ranking import with_position
 from stowcast.schema import SERIES_KEYS
-from stowcast.sources import files
 from stowcast.sources.tables import read_table, write_table
 
 FEATURES = "features"
@@ -26,110 +25,121 @@ SLOT_COLUMNS = tuple(f"{key}_slot" for key in SERIES_KEYS)
 _SPARSE = 0
 
 
-def _key_values(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per row and key: ``key``, its place in ``SERIES_KEYS``, and its ``value``."""
-    return rows.select(F.posexplode(F.array(*SERIES_KEYS)).alias("key", "value"), *kept)
+@dataclass(frozen=True)
+class KeyVocabulary:
+    """Every known value of every key with its ``slot``: key by key, each in sorted order.
+
+    It stays a table and is joined, never collected, so it may have any size.
+    """
+
+    table: DataFrame
+    sizes: tuple[int, ...]
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> "KeyVocabulary":
+        values = train.select(F.posexplode(F.array(*SERIES_KEYS)).alias("key", "value"))
+        ranked = with_position(values.distinct(), ["key", "value"])
+        slot = (F.col("position") - 1).cast("int").alias("slot")
+        return cls._counted(ranked.select("key", "value", slot))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "KeyVocabulary":
+        return cls._counted(read_table(spark, path, "key int, value string, slot int"))
+
+    @classmethod
+    def _counted(cls, table: DataFrame) -> "KeyVocabulary":
+        sizes = (F.count_if(F.col("key") == place) for place in range(len(SERIES_KEYS)))
+        return cls(table, tuple(table.agg(*sizes).first()))
+
+    def save(self, path: str) -> None:
+        write_table(self.table, path)
+
+    def add_slots(self, frame: DataFrame) -> DataFrame:
+        """Add the ``SLOT_COLUMNS``, which are null for unknown values."""
+        encoded = frame
+        for place, (key, slot) in enumerate(zip(SERIES_KEYS, SLOT_COLUMNS)):
+            known = self.table.where(F.col("key") == place).select("value", "slot").toDF(key, slot)
+            encoded = encoded.join(broadcast_if_small(known, self.sizes[place]), key, "left")
+        return encoded.select(*frame.columns, *SLOT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class CategoryEncoder:
-    """Each key as one categorical feature, on which trees split by subsets of its values.
+    """Each key as a few categorical features, on which trees split by subsets of levels.
 
     Spark's trees hold every feature of every row in memory and visit it for every tree level,
-    so three entries are far cheaper than one indicator per value. A categorical feature has a
-    bounded number of levels: the values with the most demand get their own, and all others
-    share one with the unknown values. Their rows are still told apart by their history.
+    so this is far cheaper than one indicator per value. A feature has at most ``bins`` levels, one
+    of them for unknown values. A key with more values is written as several digits, which
+    together tell all of them apart: with 255 bins, three digits serve 16 million warehouses.
     """
 
     numeric: tuple[str, ...]
-    levels: list[list[str]]
+    vocabulary: KeyVocabulary
+    bins: int = 255
 
     kind = "category"
 
-    @classmethod
-    def fit(
-        cls, train: DataFrame, numeric: Sequence[str], demand: str, max_levels: int
-    ) -> "CategoryEncoder":
-        """Keep, per key, the ``max_levels`` values with the largest total of ``demand``."""
-        largest_first = Window.partitionBy("key").orderBy(F.desc("demand"), "value")
-        chosen = (
-            _key_values(train, demand)
-            .groupBy("key", "value")
-            .agg(F.sum(demand).alias("demand"))
-            .withColumn("rank", F.row_number().over(largest_first))
-            .where(F.col("rank") <= max_levels)
-            .collect()
-        )
-        places = range(len(SERIES_KEYS))
-        levels = [sorted(row.value for row in chosen if row.key == place) for place in places]
-        return cls(tuple(numeric), levels)
-
     def transform(self, frame: DataFrame) -> DataFrame:
-        """Add ``features``, and each key's level in its ``SLOT_COLUMNS`` entry."""
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            self.levels, list(SERIES_KEYS), list(SLOT_COLUMNS), handleInvalid="keep"
-        )
-        assembler = VectorAssembler(
-            inputCols=[*SLOT_COLUMNS, *self.numeric], outputCol=FEATURES, handleInvalid="keep"
-        )
-        return assembler.transform(indexer.transform(frame))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, f"{path}/levels.json", self.levels)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, numeric: Sequence[str]) -> "CategoryEncoder":
-        return cls(tuple(numeric), json.loads(files.read_text(spark, f"{path}/levels.json")))
+        """Add ``features`` and the ``SLOT_COLUMNS``."""
+        digits, first_slot = {}, 0
+        for slot, size in zip(SLOT_COLUMNS, self.vocabulary.sizes):
+            base, length = _numeral_system(size, max(self.bins - 1, 2))
+            # A fit on one or two rows has too few bins even for a binary digit to be categorical.
+            kind = {"type": "nominal", "num_vals": base + 1} if base < self.bins else {}
+            for place in range(length):
+                name = f"{slot}_digit_{place}"
+                digit = F.floor((F.col(slot) - first_slot) / base**place) % base
+                level = F.coalesce(digit, F.lit(base)).cast("double")
+                digits[name] = level.alias(name, metadata={"ml_attr": kind})
+            first_slot += size
+        inputs = [*digits, *self.numeric]
+        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep")
+        encoded = self.vocabulary.add_slots(frame).select("*", *digits.values())
+        return assembler.transform(encoded).drop(*digits)
+
+
+def _numeral_system(size: int, max_base: int) -> tuple[int, int]:
+    """The smallest base, and the fewest digits, with which ``size`` values can be numbered."""
+    length = next(length for length in count(1) if max_base**length >= size)
+    return next(base for base in count(1) if base**length >= size), length
 
 
 @dataclass(frozen=True)
 class IndicatorEncoder:
     """One 0/1 entry per known key value, then the numeric features, as a sparse vector.
 
-    The vocabulary stays a table of ``key, value, slot`` and is joined, never collected, so it
-    may have any size. An unknown value sets no indicator.
+    An unknown value sets no indicator.
     """
 
     numeric: tuple[str, ...]
-    vocabulary: DataFrame
-    indicator_count: int
+    vocabulary: KeyVocabulary
 
     kind = "indicator"
 
-    @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str]) -> "IndicatorEncoder":
-        """Give the values their slots key by key, each key's in sorted order."""
-        ranked = with_position(_key_values(train).distinct(), ["key", "value"])
-        slot = (F.col("position") - 1).cast("int").alias("slot")
-        return cls(tuple(numeric), ranked.select("key", "value", slot), ranked.count())
-
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``features``, and the place of each key's indicator in its ``SLOT_COLUMNS`` entry."""
-        encoded = frame
-        for place, (key, slot) in enumerate(zip(SERIES_KEYS, SLOT_COLUMNS)):
-            known = self.vocabulary.where(F.col("key") == place).select("value", "slot")
-            lookup = broadcast_if_small(known.toDF(key, slot), self.indicator_count)
-            encoded = encoded.join(lookup, key, "left")
-
-        size = self.indicator_count + len(self.numeric)
+        indicators = sum(self.vocabulary.sizes)
+        size = indicators + len(self.numeric)
         slots = F.array_compact(F.array(*SLOT_COLUMNS))
-        indices = F.concat(slots, F.lit(list(range(self.indicator_count, size))))
+        indices = F.concat(slots, F.lit(list(range(indicators, size))))
         numbers = [F.coalesce(name, F.lit(float("nan"))) for name in self.numeric]
         values = F.concat(F.array_repeat(F.lit(1.0), F.size(slots)), F.array(*numbers))
-        vector = _sparse_vector(size, indices, values).alias(FEATURES)
-        return encoded.select(*frame.columns, *SLOT_COLUMNS, vector)
+        vector = _sparse_vector(size, indices, values)
+        return self.vocabulary.add_slots(frame).withColumn(FEATURES, vector)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_table(self.vocabulary, path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, numeric: Sequence[str]) -> "IndicatorEncoder":
-        vocabulary = read_table(spark, path, "key int, value string, slot int")
-        return cls(tuple(numeric), vocabulary, vocabulary.count())
+Encoder = CategoryEncoder | IndicatorEncoder
 
 
-Encoder = CategoryEncoder | IndicatorEncoder
-ENCODERS = {encoder.kind: encoder for encoder in (CategoryEncoder, IndicatorEncoder)}
+def make_encoder(
+    kind: str, numeric: tuple[str, ...], vocabulary: KeyVocabulary, bins: int
+) -> Encoder:
+    """The encoder of a ``kind``, for a learner with this many bins."""
+    if kind == CategoryEncoder.kind:
+        return CategoryEncoder(numeric, vocabulary, bins)
+    if kind == IndicatorEncoder.kind:
+        return IndicatorEncoder(numeric, vocabulary)
+    raise ValueError(f"key_encoding must be {CategoryEncoder.kind} or {IndicatorEncoder.kind}")
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:

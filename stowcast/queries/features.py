@@ -6,7 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stowcast.functions.dates import week_before
-from stowcast.models.encoding import FEATURES, SLOT_COLUMNS, IndicatorEncoder, describe_vectors
+from stowcast.models.encoding import (
+    FEATURES,
+    SLOT_COLUMNS,
+    IndicatorEncoder,
+    KeyVocabulary,
+    describe_vectors,
+)
 from stowcast.operators import features, holidays, splits
 from stowcast.operators.cleaning import clean_shipments
 from stowcast.operators.rollups import weekly_series
@@ -16,7 +22,7 @@ from stowcast.queries.demand import weekly_demand
 from stowcast.queries.presets import STANDARD, job_settings
 from stowcast.queries.shipments import raw_lines
 from stowcast.schema import MEASURES, WEEKLY_KEY
-from stowcast.sources.scratch import materialize_by_column
+from stowcast.sources.scratch import materialize, materialize_by_column
 from stowcast.sources.tables import load_table
 
 FIRST_NEW_WEEK = date(2025, 11, 3)
@@ -76,7 +82,7 @@ def model_frame(
 def horizon_safe_frame(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """The stored quantity training table for a longer horizon, straight from raw shipments."""
     settings = job_settings(spark, data_dir).with_horizon(horizon)
-    return store_model_frame(_shipped_weekly(spark, data_dir), "total_qty", settings)
+    return store_model_frame(materialize(_shipped_weekly(spark, data_dir)), "total_qty", settings)
 
 
 def refresh_model_frame(
@@ -104,7 +110,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of every frame row's feature vector, with indicators learned from training."""
     frame = materialize_by_column(model_frame(spark, data_dir))
     train = frame.where(week_before(STANDARD.validation.split_date))
-    encoder = IndicatorEncoder.fit(train, features.numeric_features(frame))
+    encoder = IndicatorEncoder(tuple(features.numeric_features(frame)), KeyVocabulary.fit(train))
     return describe_vectors(encoder.transform(frame).select(*WEEKLY_KEY, *SLOT_COLUMNS, FEATURES))
 
 

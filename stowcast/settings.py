@@ -13,6 +13,7 @@ FULL_SIZE_PRESET = str(Path(__file__).parent / "presets" / "full_size.toml")
 
 DEFAULT_LAGS = (1, 2, 4, 8, 12)
 DEFAULT_WINDOWS = (4, 8, 12)
+MAX_CSV_COLUMNS = 1_000
 
 
 @dataclass(frozen=True)
@@ -76,11 +77,18 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class ValidationSettings:
-    """The first holdout week, the number of backtest folds and the least history accepted."""
+    """The first holdout week, the number of backtest folds, and what input is accepted.
+
+    Training needs ``min_span_days`` between the first and the last week, and the preprocessing job
+    ``min_export_span_days``, so that a stray folder cannot replace the stored history. More than
+    ``max_csv_columns`` distinct column names mean files without a header line, and are refused.
+    """
 
     split_date: date = date(2025, 3, 17)
     folds: int = 4
     min_span_days: int = 0
+    min_export_span_days: int = 365
+    max_csv_columns: int = MAX_CSV_COLUMNS
 
     def __post_init__(self) -> None:
         if isinstance(self.split_date, str):
@@ -118,19 +126,16 @@ class FeatureSettings:
 class ModelSettings:
     """The boosted-tree learner.
 
-    ``trees`` is an upper limit: boosting ends once a tree lowers the squared error by less
-    than the fraction ``min_improvement``, or by no more than fitting noise would; 0 grows all
-    trees. With ``start_from_level`` the trees correct each series' trailing mean instead of
-    starting from nothing. ``key_encoding`` is ``category`` or ``indicator`` (see
-    :mod:`stowcast.models.encoding`). Up to ``concurrent_fits`` models are fitted side by side,
-    and fewer the larger the training table is.
+    Every fit grows exactly ``trees`` trees. With ``start_from_level`` they correct each series'
+    trailing mean instead of starting from nothing. ``key_encoding`` is ``category`` or
+    ``indicator`` (see :mod:`stowcast.models.encoding`). Up to ``concurrent_fits`` models are fitted
+    side by side, and fewer the larger the training table is.
     """
 
     targets: tuple[str, ...] = MEASURES
     trees: int = 150
     leaves: int = 15
     learning_rate: float = 0.04
-    min_improvement: float = 0.001
     start_from_level: bool = True
     feature_fraction: float = 0.9
     min_leaf_rows: int = 20

@@ -5,19 +5,22 @@ from statistics import fmean
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stowcast.errors import InvalidDataError
 from stowcast.functions.metrics import wmape
 from stowcast.models import evaluation, outlook
-from stowcast.models.encoding import FEATURES, SLOT_COLUMNS, CategoryEncoder, IndicatorEncoder
+from stowcast.models.encoding import FEATURES, CategoryEncoder, IndicatorEncoder, KeyVocabulary
 from stowcast.models.forecaster import Forecaster, fit_forecaster, load_forecaster
 from stowcast.operators.features import model_frame, numeric_features
 from stowcast.operators.holidays import builtin_calendar
 from stowcast.plans.forecast import answer_calls
+from stowcast.queries import features as feature_queries
 from stowcast.schema import TABLE_SCHEMAS, WEEKLY_KEY, WEEKLY_SCHEMA
 from stowcast.settings import FeatureSettings, ModelSettings, Settings, ValidationSettings
 from stowcast.sources.scratch import materialize
+from stowcast.sources.tables import local_table
 from tests.comparison import assert_same_rows
 from tests.samples import SOAP, TEA, rows_of, seasonal_panel, values_of, week, weekly_rows
 
@@ -48,7 +51,8 @@ def by_formula(formula: str, target: str = TARGET, features: FeatureSettings = S
     """A forecaster whose model is a formula, so that its predictions can be worked out by hand."""
     model = SQLTransformer(statement=f"SELECT *, double({formula}) AS prediction FROM __THIS__")
     needed = (f"{target}_rolling_mean_4", f"{target}_lag_pct_change_{features.horizon}")
-    return Forecaster(target, features, CategoryEncoder(needed, [["TEA"], ["LEAF"], ["W1"]]), model)
+    vocabulary = KeyVocabulary.fit(local_table(SparkSession.active(), [(*TEA, 0.0)], KEYED))
+    return Forecaster(target, features, CategoryEncoder(needed, vocabulary), model)
 
 
 def doubled_from(frame, first_week):
@@ -100,15 +104,36 @@ def test_a_model_can_be_fitted_on_very_few_rows(frame, row_count):
     assert forecasts.where(F.col(FORECAST) >= 0).count() == frame.count()
 
 
-def test_boosting_ends_early_on_noise_unless_all_trees_are_asked_for(frame):
-    noise = materialize(frame.withColumn(TARGET, F.col(f"{TARGET}_rolling_mean_12") + F.randn(1)))
+def test_the_standard_model_grows_all_its_trees_and_beats_the_last_value(spark, medium_data):
+    demand = materialize(feature_queries.model_frame(spark, medium_data))
+    fitted = evaluation.evaluate_holdout(demand, TARGET, Settings())
+    assert fitted.train.count() >= 5_000
+    assert fitted.forecaster.model.getNumTrees == ModelSettings().trees
+    errors = fitted.predictions.agg(*evaluation.accuracy_figures(TARGET, FeatureSettings())).first()
+    assert errors.wmape < errors.naive_wmape
 
-    def trees_grown(**choices):
-        settings = replace(QUICK, model=ModelSettings(**choices))
-        return fit_forecaster(noise, TARGET, settings).model.getNumTrees
 
-    assert trees_grown(trees=150) < 30
-    assert trees_grown(trees=12, min_improvement=0) == 12
+def test_the_size_of_the_cluster_does_not_change_a_fit(spark, monkeypatch):
+    rows = spark.range(90_000).selectExpr(
+        "date_add(DATE '2024-01-01', int(id div 1000) * 7) AS week_start",
+        *("'C' AS category", "'B' AS brand", "string(id % 1000) AS whseid"),
+        *(f"sin(id) AS {TARGET}_rolling_mean_12", f"2 + sin(id) * cos(id % 7) AS {TARGET}"),
+    )
+    trees = set()
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trees.add(fit_forecaster(rows, TARGET, QUICK).model.toDebugString.partition("\n")[2])
+    assert len(trees) == 1
+
+
+def test_the_effect_of_the_smallest_of_a_thousand_warehouses_is_learned(spark):
+    rows = spark.range(30_000).selectExpr(
+        "date_add(DATE '2024-01-01', int(id div 1000) * 7) AS week_start",
+        *("'C' AS category", "'B' AS brand", "string(id % 1000) AS whseid"),
+        *(f"100D AS {TARGET}_rolling_mean_12", f"if(id % 1000 = 617, 1D, 100D) AS {TARGET}"),
+    )
+    scored = fit_forecaster(rows, TARGET, QUICK).predict(rows)
+    assert scored.agg(F.max(F.abs(F.col(TARGET) - F.col(FORECAST)))).first()[0] < 0.01
 
 
 def test_a_model_cannot_be_fitted_on_nothing(frame):
@@ -124,16 +149,17 @@ def test_forecasts_are_floored_at_zero_but_a_missing_feature_is_no_zero(frame):
 
 
 def test_indicators_follow_the_training_values_in_order(table):
-    encoder = IndicatorEncoder.fit(table(KEYED, [(*TEA, 0.0), (*SOAP, 0.0)]), ["x"])
+    encoder = IndicatorEncoder(("x",), KeyVocabulary.fit(table(KEYED, [(*TEA, 0.0), (*SOAP, 0.0)])))
     rows = table(KEYED, [(*TEA, 7.0), ("SOAP", "NEW", "W2", 8.0)])
     vectors = {row.x: list(row[FEATURES].toArray()) for row in encoder.transform(rows).collect()}
     assert vectors == {7: [0, 1, 0, 1, 1, 0, 7], 8: [1, 0, 0, 0, 0, 1, 8]}
 
 
-def test_the_values_with_most_demand_get_levels_and_all_others_share_one(table):
-    rows = table(KEYED, [("C", "B", f"W{n}", float(n)) for n in range(5)])
-    encoded = CategoryEncoder.fit(rows, ["x"], "x", max_levels=2).transform(rows)
-    assert [row[1] for row in rows_of(encoded, "x", SLOT_COLUMNS[2])] == [2, 2, 2, 0, 1]
+def test_each_of_a_thousand_warehouses_and_an_unknown_one_has_its_own_code(table):
+    rows = table(KEYED, [("C", "B", f"W{n}", 1.0) for n in range(1_001)])
+    encoder = CategoryEncoder(("x",), KeyVocabulary.fit(rows.where("whseid != 'W7'")))
+    codes = {tuple(row[FEATURES].toArray()) for row in encoder.transform(rows).collect()}
+    assert len(codes) == 1_001 and {len(code) for code in codes} == {5}
 
 
 def test_a_fold_is_a_fresh_fit_that_sees_nothing_after_its_cutoff(frame):

@@ -7,6 +7,7 @@ starts two years before the holdouts, since a model only knows the seasons that
 import json
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from itertools import groupby
 from statistics import fmean
@@ -14,8 +15,9 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from stowcast.queries import forecasts, runs, shipments
+from stowcast.queries import forecasts, presets, runs, shipments
 from stowcast.schema import TABLE_SCHEMAS
+from stowcast.settings import STANDARD_PRESET, load_settings
 from stowcast.sources.tables import table_path
 from tests.samples import rows_of, run, seasonal_panel, week, weekly_rows
 
@@ -76,10 +78,17 @@ def data(table, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def started(request, spark, data):
-    """The query of each selected test, all running side by side: small fits leave cores idle."""
+    """The query of each selected test, with few trees and side by side, to keep the cores busy."""
+
+    def with_few_trees(path):
+        settings = load_settings(path)
+        return replace(settings, model=replace(settings.model, trees=4))
+
     queries = vars(forecasts) | vars(runs) | vars(shipments)
     tests = [item.name for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(presets, "load_settings", with_few_trees)
+        patch.setattr(forecasts, "STANDARD", with_few_trees(STANDARD_PRESET))
         yield {name: pool.submit(queries[name[len("test_") :]], spark, data) for name in tests}
 
 
