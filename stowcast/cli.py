@@ -13,8 +13,8 @@ from stowcast.plans.end_to_end import analyze_train_report
 from stowcast.plans.forecast import forecast
 from stowcast.plans.inputs import read_input
 from stowcast.plans.outlook import store_outlook
-from stowcast.plans.planning import export_chart_tables, refresh_planning_tables
-from stowcast.plans.preprocess import preprocess
+from stowcast.plans.planning import export_chart_tables, refresh_planning_tables, store_listings
+from stowcast.plans.preprocess import preprocess_exports
 from stowcast.plans.shipment_store import ShipmentStore
 from stowcast.plans.tracking import RunFailedError, run_history, run_tracked
 from stowcast.plans.train import stored_predictions, training_input
@@ -22,6 +22,7 @@ from stowcast.schema import MEASURES, TABLE_SCHEMAS
 from stowcast.session import build_session
 from stowcast.settings import STANDARD_PRESET, Settings, load_settings
 from stowcast.sources import tables
+from stowcast.sources.scratch import require_shared
 from stowcast.streaming.feeds import read_feed
 from stowcast.streaming.shipments import maintain_weekly_table
 
@@ -36,7 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        spark = build_session(options.master)
+        require_shared(spark, _settings(options).paths.output)
+        options.run(spark, options)
     except (ValueError, FileNotFoundError, RunFailedError) as error:
         log.error("%s", error)
         return 1
@@ -69,6 +72,7 @@ def _parser() -> ArgumentParser:
     command = add("follow", _follow, "merge Parquet deliveries as they arrive in a folder")
     command.add_argument("folder")
     command.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    command.add_argument("--batch-files", type=int, default=1000, help="most files in one merge")
 
     command = add("forecast", _forecast, "answer forecast calls with the stored models")
     command.add_argument("history", help="the calls' weekly history, as CSV or Parquet")
@@ -117,6 +121,10 @@ def _settings(options: Namespace) -> Settings:
     return load_settings(options.settings).with_paths(**_path_overrides(options))
 
 
+def _read(spark: SparkSession, options: Namespace, path: str) -> DataFrame:
+    return read_input(spark, path, _settings(options).validation.max_csv_columns)
+
+
 def _store(spark: SparkSession, options: Namespace) -> ShipmentStore:
     return ShipmentStore(spark, _settings(options).paths)
 
@@ -126,7 +134,7 @@ def _recorded_runs(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _preprocess(spark: SparkSession, options: Namespace) -> None:
-    preprocess(spark, _settings(options))
+    preprocess_exports(spark, _settings(options))
 
 
 def _tracked(spark: SparkSession, options: Namespace) -> None:
@@ -141,19 +149,20 @@ def _all(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    changes = _store(spark, options).merge(read_input(spark, options.delivery))
+    changes = _store(spark, options).merge(_read(spark, options, options.delivery))
     log.info("The delivery changed %d weekly rows", changes.count())
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     store = _store(spark, options)
-    lines = read_feed(spark, options.folder, "shipment_lines")
+    lines = read_feed(spark, options.folder, "shipment_lines", options.batch_files)
     progress = f"{store.paths.output}/streams/shipments"
     maintain_weekly_table(lines, store, progress, options.every).awaitTermination()
 
 
 def _forecast(spark: SparkSession, options: Namespace) -> None:
-    history, requests = read_input(spark, options.history), read_input(spark, options.requests)
+    history = _read(spark, options, options.history)
+    requests = _read(spark, options, options.requests)
     forecast(history, requests, _settings(options), options.models)
 
 
@@ -175,6 +184,7 @@ def _plan(spark: SparkSession, options: Namespace) -> None:
     else:
         views = whole_network_view(weekly, options.capacity)
     refresh_planning_tables(weekly, quantity, volume, views, settings.paths)
+    store_listings(weekly, quantity, volume, views, settings.paths)
 
 
 def _charts(spark: SparkSession, options: Namespace) -> None:

@@ -75,6 +75,18 @@ def refresh_planning_tables(
     return store_table(headlines, paths.table("planning_headlines"))
 
 
+def store_listings(
+    weekly: DataFrame, quantity: DataFrame, volume: DataFrame, views: DataFrame, paths: Paths
+) -> None:
+    """Overwrite the numbered history and forecast rows that each view selects."""
+    merged = planning.merge_predictions(quantity, volume)
+    builders = {
+        "history_listing": lambda: planning.history_listing(select_by_views(weekly, views)),
+        "forecast_listing": lambda: planning.forecast_listing(select_by_views(merged, views)),
+    }
+    _store_all(weekly.sparkSession, builders, paths, "planning")
+
+
 def export_chart_tables(cleaned: DataFrame, quantity: DataFrame, paths: Paths) -> DataFrame:
     """Overwrite one table per standard chart; return them as ``chart, label, series, quantity``.
 

@@ -3,8 +3,11 @@
 import json
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as the URI by which PyArrow opens it inside a task."""
+    return quote(qualified(spark, path), safe="/:@")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     system, location = _locate(spark, path)
@@ -42,6 +50,18 @@ def child_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location, matching))
 
 
+def file_sizes(spark: SparkSession, path: str, glob: str = "*") -> dict[str, int]:
+    """The size of the file at ``path``, or of each matching file directly inside that folder."""
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        return {location.getName(): system.getFileStatus(location).getLen()}
+    if not system.exists(location):
+        return {}
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+    found = (status for status in system.listStatus(location, matching) if status.isFile())
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file so that no reader sees half of it."""
     write_bytes(spark, path, text.encode("utf-8"))
@@ -64,6 +84,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     context.rename(system.makeQualified(draft), system.makeQualified(location), options)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent``, which is removed with its content when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is no such file."""
     system, location = _locate(spark, path)

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowcast.sources import files
 from stowcast.sources.tables import store_table
 
 
@@ -23,6 +26,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Refuse a path that would silently be another folder on each machine of a cluster.
+
+    A folder that all machines mount is named with an explicit ``file:``.
+    """
+    on_cluster = not spark.sparkContext.master.startswith("local")
+    if on_cluster and not path.startswith("file:") and files.qualified(spark, path)[:5] == "file:":
+        raise ValueError(f"{path} is local to each machine; name a shared folder by its URI")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -37,3 +50,11 @@ def materialize(table: DataFrame) -> DataFrame:
 def materialize_by_column(table: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide tables that steps read only in part."""
     return store_table(table, scratch_folder(table.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(table: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize_by_column`, for a large table whose files go when the block ends."""
+    spark = table.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield store_table(table, f"{folder}/table")

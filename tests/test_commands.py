@@ -15,6 +15,7 @@ from stowcast.settings import Paths, load_settings
 from stowcast.sources.tables import import_csv, read_stored
 from tests.samples import (
     LINES,
+    RAW_HEADER,
     TEA,
     WEEKLY_HEADER,
     line,
@@ -64,6 +65,7 @@ def test_training_stores_tables_that_agree_with_its_metrics(spark, trained, stor
         measured = stored_predictions(spark, target, trained).agg(error).first()[0]
         assert entry["wmape"] == pytest.approx(measured)
         assert (entry["train_rows"], entry["test_rows"]) == (4 * 28, 4 * 5)
+        assert entry["forecast_horizon"].startswith("1-week-ahead")
         assert stored(f"model_frame_{target}").count() == 4 * 33
         assert values_of(stored(f"walk_forward_{target}"), "cutoff_week") == [week(38)]
         for dimension in DIMENSIONS:
@@ -107,6 +109,8 @@ def test_planning_and_charts_read_what_training_stored(command, stored):
     assert command("plan", "--capacity", "1") == command("charts") == 0
     figures = ["history_rows", "forecast_rows", "capacity_status"]
     assert rows_of(stored("planning_headlines"), *figures) == [(180, 20, "Over capacity")]
+    assert values_of(stored("planning_history_listing"), "position") == list(range(1, 181))
+    assert values_of(stored("planning_forecast_listing"), "position") == list(range(1, 21))
     for chart in ("chart_monthly_qty", "chart_brand_qty"):
         assert sum(values_of(stored(chart), "quantity")) == sum(row[4] for row in PANEL)
 
@@ -117,6 +121,19 @@ def test_the_weekly_table_is_exported_with_its_six_columns(spark, command, train
     assert rows_of(exported) == sorted(PANEL)
 
 
+@pytest.mark.parametrize(
+    "header, weeks, reason", [
+        (RAW_HEADER.lower(), 60, "ACTUALSHIPDATE"), (RAW_HEADER, 53, "short_span")
+    ]
+)
+def test_preprocess_refuses_wrong_headers_and_a_short_history(
+    spark, tmp_path, caplog, header, weeks, reason
+):
+    write_export(tmp_path / "raw" / "a.csv", weekly_rows([1] * weeks), header)
+    assert main(["preprocess", "--input", f"{tmp_path}/raw", "--output", f"{tmp_path}/out"]) == 1
+    assert reason in caplog.text and not (tmp_path / "out").exists()
+
+
 def test_deliveries_are_merged_from_csv_and_followed_as_parquet(spark, table, tmp_path):
     output, feed = str(tmp_path / "output"), str(tmp_path / "feed")
     delivery = write_export(tmp_path / "delivery.csv", weekly_rows([4, 8]))

@@ -9,11 +9,13 @@ import pytest
 from stowcast.errors import InvalidDataError
 from stowcast.plans import end_to_end, tracking
 from stowcast.plans.analyze import analyze
-from stowcast.plans.preprocess import preprocess
+from stowcast.plans.preprocess import preprocess, preprocess_exports
 from stowcast.plans.report import report
 from stowcast.plans.shipment_store import ShipmentStore
 from stowcast.plans.train import training_input
 from stowcast.settings import STANDARD_PRESET, Settings, ValidationSettings, load_settings
+from stowcast.sources import files
+from stowcast.sources.scratch import shared_folder
 from stowcast.sources.tables import read_stored
 from tests.samples import (
     RAW_HEADER,
@@ -75,6 +77,27 @@ def test_preprocessing_writes_nothing_if_a_rule_is_broken(spark, settings, raw,
     assert not Path(settings.paths.output).exists()
 
 
+def test_the_preprocessing_job_reports_per_file_and_leaves_no_copy(spark, settings, raw):
+    def scratch_tables():
+        return {
+            name for name in files.child_names(spark, shared_folder(spark)) if name[:4] != "rdd-"
+        }
+
+    write_export(raw / "a.csv", weekly_rows([1] * 54))
+    write_export(raw / "b.csv", weekly_rows([1, -1, 5]))
+    before = scratch_tables()
+    assert preprocess_exports(spark, settings).count() == 54
+    assert scratch_tables() == before
+
+    audit, quarantine = (
+        read_stored(spark, settings.paths.table(name)) for name in ("cleaning_audit", "quarantine")
+    )
+    assert rows_of(audit) == [("a.csv", 54, 0, 0, 0, 0, 54), ("b.csv", 3, 0, 0, 1, 1, 1)]
+    assert rows_of(
+        quarantine, "source_file", "total_qty", "reason"
+    ) == [("b.csv", "-1.0", "negative")]
+
+
 def test_the_stored_weekly_table_is_reused_until_an_input_is_named(spark, settings, raw):
     write_export(raw / "a.csv", weekly_rows([1]))
     assert values_of(training_input(spark, settings), "total_qty") == [1]
@@ -128,3 +151,12 @@ def test_a_run_is_recorded_before_its_work_and_a_failure_blocks_no_later_run(
     assert (succeeded.status, succeeded.report_path) == ("success", "failed,running")
     for run in (failed, succeeded):
         assert re.fullmatch("[0-9a-f]{32}", run.run_id) and run.started_at <= run.finished_at
+
+
+def test_reading_many_tracked_runs_opens_few_folders(spark, tmp_path, monkeypatch):
+    history = tracking.run_history(spark, str(tmp_path / "runs"))
+    monkeypatch.setitem(tracking.TRACKED_JOBS, "report", lambda *_: {})
+    for _ in range(11):
+        tracking.run_tracked(history, "report", STANDARD_PRESET)
+    assert values_of(history.read(), "status") == ["success"] * 11
+    assert len({name.rpartition("/")[0] for name in history.read().inputFiles()}) == 5

@@ -12,7 +12,7 @@ from stowcast.schema import WEEKLY_SCHEMA
 from stowcast.sources import files, tables
 from stowcast.sources.csv_exports import CsvExports, read_raw_exports
 from stowcast.sources.keyed_table import KeyedTable
-from stowcast.sources.scratch import scratch_folder, shared_folder
+from stowcast.sources.scratch import require_shared, scratch_folder, shared_folder
 from tests.comparison import assert_same_rows
 from tests.samples import RAW_HEADER, TEA, rows_of, values_of, week, weekly_rows, write_export
 
@@ -62,11 +62,24 @@ def test_each_file_is_checked_for_headers_and_dates(spark, exports):
     ]
 
 
-def test_an_export_that_is_hidden_by_its_name_is_reported(spark, tmp_path, caplog):
-    for name in ("a.csv", "_b.csv", "_SUCCESS"):
+def test_every_export_is_read_and_checked_whatever_its_name_or_size(spark, tmp_path):
+    names = [".c.csv", "_b 1%.csv", "a.csv"]
+    for name in [*names, "_SUCCESS"]:
         write_export(tmp_path / name, weekly_rows([1]))
-    assert values_of(read_raw_exports(spark, str(tmp_path)), "source_file") == ["a.csv"]
-    assert [text.split()[0] for text in caplog.messages if "hidden" in text] == ["_b.csv"]
+    (tmp_path / "empty.csv").touch()
+    assert values_of(read_raw_exports(spark, str(tmp_path)), "source_file") == names
+    assert values_of(read_raw_exports(spark, f"{tmp_path}/.c.csv"), "source_file") == [".c.csv"]
+    checked = CsvExports.open(spark, str(tmp_path)).check_files()
+    assert rows_of(checked, "source_file", "data_rows", "severity") == [
+        *((name, 1, "info") for name in names),
+        ("empty.csv", 0, "error"),
+    ]
+
+
+def test_more_column_names_than_allowed_are_refused(spark, exports):
+    assert len(CsvExports.open(spark, exports, max_columns=7).columns) == 7
+    with pytest.raises(InvalidDataError, match="over 6 distinct column names"):
+        CsvExports.open(spark, exports, max_columns=6)
 
 
 def test_a_file_that_is_read_in_many_splits_has_one_header(spark, configure, tmp_path):
@@ -168,3 +181,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_refuses_an_output_folder_that_is_local_to_each_machine(spark, monkeypatch):
+    require_shared(spark, "output")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    require_shared(spark, "file:///mounted/everywhere")
+    with pytest.raises(ValueError, match="local to each machine"):
+        require_shared(spark, "output")
