@@ -2,7 +2,8 @@
 
 Matching weeks with holidays is a range join and a nearest-neighbour join. Both become a lookup
 once the calendar is spread into one row per day. That table has 365 rows per year of calendar
-however many holidays or weekly rows there are, so it is always broadcast, and rows never fan out.
+however many holidays or weekly rows there are, and rows never fan out. It is broadcast unless the
+calendar spans ages, as it does with a mistyped year.
 """
 
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowcast.functions.dates import PEAK_MONTHS
+from stowcast.operators.joins import broadcast_if_small
 from stowcast.schema import TABLE_SCHEMAS, WEEK
 from stowcast.sources.tables import local_table
 
@@ -78,17 +80,20 @@ def _days_between_holidays(calendar: DataFrame) -> DataFrame:
     return days.select(_DAY, nearer.alias(NEAREST_HOLIDAY))
 
 
-def _look_up(table: DataFrame, days: DataFrame, date_column: str) -> DataFrame:
+def _look_up(table: DataFrame, calendar: DataFrame, days: DataFrame, date_column: str) -> DataFrame:
     """Add the largest value that ``days`` has in each of its columns on the row's date."""
     values = [F.max(name).alias(name) for name in days.columns if name != _DAY]
-    lookup = F.broadcast(days.groupBy(_DAY).agg(*values))
+    holiday = F.unix_date("holiday_date").cast("long")
+    span = F.max(holiday) - F.min(holiday - F.greatest("pre_window_days", F.lit(0)))
+    most_days = calendar.agg(F.zeroifnull(span)).first()[0] + DAYS_AFTER_HOLIDAY + 1
+    lookup = broadcast_if_small(days.groupBy(_DAY).agg(*values), most_days)
     joined = table.join(lookup, F.col(date_column) == F.col(_DAY), "left")
     return joined.drop(_DAY).fillna(0, list(SEASON_FLAGS))
 
 
 def add_season_flags(table: DataFrame, calendar: DataFrame, date_column: str = WEEK) -> DataFrame:
     """Add the 0/1 columns of ``SEASON_FLAGS``."""
-    return _look_up(table, _season_days(calendar), date_column)
+    return _look_up(table, calendar, _season_days(calendar), date_column)
 
 
 def add_holiday_features(
@@ -100,7 +105,7 @@ def add_holiday_features(
     )
     ends = calendar.agg(F.array(F.min("holiday_date"), F.max("holiday_date"))).scalar()
     beyond_calendar = F.greatest(F.datediff(ends[0], date_column), F.datediff(date_column, ends[1]))
-    return _look_up(table, days, date_column).withColumn(
+    return _look_up(table, calendar, days, date_column).withColumn(
         NEAREST_HOLIDAY, F.coalesce(NEAREST_HOLIDAY, beyond_calendar)
     )
 

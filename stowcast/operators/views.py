@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stowcast.functions.dates import MONTH_STARTS
 from stowcast.functions.metrics import STANDARD_CAPACITY_CBM
+from stowcast.operators.joins import broadcast_if_small
 from stowcast.schema import WEEK
 
 # Each series key and the view's list for it, the most selective first.
@@ -24,11 +25,16 @@ def select_by_views(table: DataFrame, views: DataFrame) -> DataFrame:
     """One row per view and row of ``table`` that it selects, with ``view_id`` in front.
 
     Lists match exact text; a null list means all and an empty one none. The week range includes
-    both ends. Spark broadcasts the views while their files are small, and shuffles otherwise.
+    both ends. The views are counted and broadcast if they are few, and only the weeks that some
+    view covers are read.
     """
     entries = views.select("*", *_entries_of_view())
     filed = entries.select("view_id", "week_from", "week_to", *_filing())
-    candidates = table.select("*", _anchors_of_row()).join(filed, "anchor")
+    ends = F.unix_date(F.min("week_from")), F.unix_date(F.max("week_to"))
+    count, *days = filed.agg(F.count("*"), *ends).first()
+    covered = F.col(WEEK).between(*(F.date_from_unix_date(F.lit(day)) for day in days))
+    anchored = table.where(covered).select("*", _anchors_of_row())
+    candidates = anchored.join(broadcast_if_small(filed, count), "anchor")
     return candidates.where(_is_selected()).select("view_id", *table.columns)
 
 
