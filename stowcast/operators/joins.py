@@ -1,20 +1,15 @@
 """Joins that broadcast a side only once its rows are counted, and shuffle otherwise."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowcast.schema import KEY_HASH
+
 # Lookup rows are a few numbers and short names, so this many stay well under 100 MB.
 MAX_BROADCAST_ROWS = 500_000
 
-# A Bloom filter takes one 64-bit word per eight keys, so this many make a broadcast of about
-# 160 MB. With four bits per key it lets through some 3% of the rows that do not match.
-MAX_FILTER_KEYS = 32_000_000
-_KEYS_PER_WORD = 8
-_BITS_PER_KEY = 4
-
 
 def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     """Mark a counted lookup table for broadcast if it is small enough.
@@ -24,40 +19,24 @@ def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup.hint("merge")
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """All ``rows`` that match one of the counted ``keys``, and a few others, without a shuffle.
+def unseen_by_broadcast(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``incoming`` rows, at most ``MAX_BROADCAST_ROWS``, whose key is not in ``stored``.
 
-    The executors fold the keys into a Bloom filter, a table of numbered words, which is broadcast.
-    Keys that are too many for one filter rule nothing out. Both sides must have the same types.
-    """
-    if key_count > MAX_FILTER_KEYS:
-        return rows
-    digest = F.col("_digest")
-    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), singles)
-    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % (key_count // _KEYS_PER_WORD + 1)
-
-    hashed = F.xxhash64(*keys.columns).alias("_digest")
-    words = keys.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.select("*", hashed).join(F.broadcast(words), passes, "left_semi").drop("_digest")
-
-
-def unseen_rows(
-    incoming: DataFrame, row_count: int, stored: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """The counted ``incoming`` rows whose key is not in ``stored``, which holds each key once.
-
-    An anti-join can only broadcast the stored side, which is the large one. So a small
-    increment is sent to the stored rows first, and only its matches, which cannot outnumber it,
-    come back. The stored rows are then scanned but never shuffled. Of a larger increment a Bloom
-    filter is sent, and only the stored rows that pass it are shuffled for the exact comparison.
+    An anti-join can only broadcast the stored side, which is the large one. So the increment is
+    sent to the stored rows first. They hold each key once, so their matches cannot outnumber it.
     """
     columns = list(key)
-    known, keys = stored.select(columns), incoming.select(columns)
-    if row_count <= MAX_BROADCAST_ROWS:
-        known = known.join(F.broadcast(keys), columns, "left_semi")
-    else:
-        known = possible_matches(known, keys, row_count)
-    return incoming.join(broadcast_if_small(known, row_count), columns, "left_anti")
+    known = stored.select(columns).join(F.broadcast(incoming.select(columns)), columns, "left_semi")
+    return incoming.join(F.broadcast(known), columns, "left_anti")
+
+
+def unseen_by_bucket(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Any number of ``incoming`` rows whose key is not in ``stored``, a bucketed table.
+
+    Both have ``KEY_HASH``. Only the incoming rows are shuffled, to the buckets of the stored ones.
+    """
+    known = stored.select(F.col(KEY_HASH).alias("_hash"), F.struct(*key).alias("_key"))
+    # Spark uses buckets only if they cover all equalities, so the keys are compared by a range.
+    same_key = F.struct(*key).between(F.col("_key"), F.col("_key"))
+    same_hash = F.col(KEY_HASH) == F.col("_hash")
+    return incoming.join(known.hint("merge"), same_hash & same_key, "left_anti")

@@ -21,7 +21,8 @@ SHIPMENT_KEY = (SHIP_DATE, *SERIES_KEYS, *MEASURES)
 LOAD = "stowcast_load"
 WEEK_MONTH = "week_month"
 LINES_SUMMED = "lines_summed"
-BOOKKEEPING_COLUMNS = (LOAD, WEEK_MONTH, LINES_SUMMED)
+KEY_HASH = "stowcast_key_hash"
+BOOKKEEPING_COLUMNS = (LOAD, WEEK_MONTH, LINES_SUMMED, KEY_HASH)
 
 # Headers that a raw export must have, in their exact spelling.
 RAW_HEADERS = ("ACTUALSHIPDATE", "CATEGORY", "WHSEID", "BRAND", "Total QTY", "Total CBM")

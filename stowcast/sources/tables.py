@@ -67,6 +67,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{_MARKER}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that a write has ended, which Spark omits when it replaces single partitions."""
+    if not is_complete(spark, path):
+        files.write_text(spark, f"{path}/{_MARKER}", "")
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, values: Iterable[object]
+) -> DataFrame:
+    """The partitions of a table with these values of ``column``; no other folder is listed."""
+    folders = {f"{column}={value}" for value in values} & set(files.child_names(spark, path))
+    if not folders:
+        return local_table(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in folders)).to(StructType.fromDDL(schema))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The data of a table that a job stored. An absent or half-written one is an error."""
     if not is_complete(spark, path):
@@ -77,8 +94,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 def _write(table: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
     writer = table.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)
-    if not is_complete(table.sparkSession, path):
-        files.write_text(table.sparkSession, f"{path}/{_MARKER}", "")
+    mark_complete(table.sparkSession, path)
 
 
 def _balanced(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
