@@ -8,7 +8,6 @@ accepted. So a lost executor leaves at most unlisted files, which no reader open
 import uuid
 from collections.abc import Collection, Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +26,6 @@ from stowcast.sources.tables import read_stored, store_table, table_path
 _SHARDS = "shard string, first_doc_id long, last_doc_id long, documents long, tokens long"
 
 
-def _shards_uri(spark: SparkSession, folder: str) -> str:
-    return quote(f"{files.qualified(spark, folder)}/shards", safe="/:@")
-
-
 def _encoded(
     batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -58,7 +53,7 @@ def write_token_files(
     """
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be a token id")
-    shards_uri = _shards_uri(docs.sparkSession, folder)
+    shards_uri = files.task_uri(docs.sparkSession, f"{folder}/shards")
     id_width = 2 if max(tokenizer.largest_id(), end_id) < 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +122,7 @@ def read_token_files(
     gives no row, and a damaged frame is an error. With ``packed`` the ids are little-endian
     unsigned 32-bit integers in one binary value.
     """
-    shards_uri = _shards_uri(spark, folder)
+    shards_uri = files.task_uri(spark, f"{folder}/shards")
     wanted = None if doc_ids is None else frozenset(doc_ids)
     in_order = np.array(sorted(wanted or ()), np.int64)
 
