@@ -149,6 +149,8 @@ def _fit_classifier(sample: DataFrame, panel: Panel, ridge: float) -> np.ndarray
     # Where the sample is silent, texts are harmless and voters are taken at their word.
     presumed = np.zeros(len(penalties))
     presumed[: len(panel.voters)], presumed[-1] = [3 * voter.leaning for voter in panel.voters], -2
+    # A head start for the voters that it does show would leave the terms nothing to learn.
+    presumed[numbers] = 0
 
     def loss(slopes: np.ndarray) -> tuple[float, np.ndarray]:
         odds = row_sums(slopes[numbers], bounds) + slopes[-1]
