@@ -12,7 +12,7 @@ from stowcast.operators.cleaning import null_missing_words, sound_lines
 from stowcast.operators.quality_suite import analyze_table
 from stowcast.plans.analyze import analyze
 from stowcast.queries.presets import STANDARD, job_settings
-from stowcast.queries.shipments import LINE_COLUMNS, raw_lines
+from stowcast.queries.shipments import LINE_COLUMNS, clean_shipments, raw_lines
 from stowcast.schema import MEASURES, SERIES_KEYS, SHIP_DATE, WEEK, WEEKLY_KEY
 from stowcast.settings import QualitySettings
 from stowcast.sources.tables import load_table, table_path
@@ -64,6 +64,14 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.dataset_summary(uploads, STANDARD.quality)
 
 
+def summarise_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, date range and total quantity of four differently shaped tables, by one setting."""
+    names = ("shipment_lines", "weekly_uploads", "cbm_predictions")
+    inputs = {name: spark.read.parquet(table_path(data_dir, name)) for name in names}
+    inputs["cleaned"] = clean_shipments(spark, data_dir)
+    return profiles.summarise_tables(inputs, QualitySettings(date_column=SHIP_DATE))
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells per column of the uploads."""
     return quality.missing_values(_uploads(spark, data_dir))

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of :mod:`stowcast.queries.quality`."""
 
 from stowcast.queries.shipments_sql import (
+    CLEANED_SHIPMENTS,
     KEYS,
     RAW_CELLS,
     SOUND_LINES,
@@ -198,3 +199,20 @@ SELECT *, (least(train_rows, test_rows) = 0)::INT + (flagged_features <> '')::IN
     if(issue_count > 0, 'warning', 'info') AS severity
 FROM sides
 """
+
+INPUT_SUMMARIES = f"""
+SELECT 'cleaned' AS input_name, count(*) AS row_count, 'ship_date' AS date_column,
+    min(ship_date) AS date_min, max(ship_date) AS date_max,
+    coalesce(sum(total_qty), 0) AS target_sum
+FROM ({CLEANED_SHIPMENTS})
+UNION ALL
+SELECT 'shipment_lines', count(*), NULL, NULL, NULL, coalesce(sum({number("total_qty")}), 0)
+FROM shipment_lines
+UNION ALL
+SELECT 'weekly_uploads', count(*), 'week_start', min({iso_date("week_start")}),
+    max({iso_date("week_start")}), coalesce(sum(total_qty) FILTER (NOT isnan(total_qty)), 0)
+FROM weekly_uploads
+UNION ALL
+SELECT 'cbm_predictions', count(*), 'week_start', min(week_start), max(week_start), NULL
+FROM cbm_predictions
+"""

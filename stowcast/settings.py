@@ -66,6 +66,7 @@ class QualitySettings:
     """The roles that columns play in the quality suite.
 
     A ``weekly`` date column must hold ``yyyy-MM-dd`` Mondays; any other is read as ship dates.
+    A table without the date column is summarised by its ``week_column``.
     """
 
     date_column: str = WEEK
@@ -73,6 +74,7 @@ class QualitySettings:
     target: str = "total_qty"
     measures: tuple[str, ...] = MEASURES
     group_columns: tuple[str, ...] = SERIES_KEYS
+    week_column: str = WEEK
 
 
 @dataclass(frozen=True)
@@ -164,9 +166,13 @@ class Settings:
         """The same settings with some paths replaced."""
         return replace(self, paths=replace(self.paths, **paths))
 
+    def with_features(self, features: FeatureSettings) -> "Settings":
+        """The same settings with other features, such as those of a saved model."""
+        return replace(self, features=features)
+
     def with_horizon(self, horizon: int) -> "Settings":
         """The same settings for forecasts this many weeks ahead."""
-        return replace(self, features=replace(self.features, horizon=horizon))
+        return self.with_features(replace(self.features, horizon=horizon))
 
 
 def load_settings(path: str) -> Settings:
