@@ -141,3 +141,30 @@ def history_listing(selected_history: DataFrame) -> DataFrame:
 def forecast_listing(selected: DataFrame) -> DataFrame:
     """Each view's predictions, numbered by week and series."""
     return _listing(selected, WEEKLY_KEY)
+
+
+def listing_manifest(listing: DataFrame, name: str, views: DataFrame) -> DataFrame:
+    """Per view: the size, first and last row and totals of a listing, for its receiver to check.
+
+    A view without rows has zero counts and nothing else. Amounts that the listing lacks are null.
+    """
+    row = F.concat_ws("|", *(F.col(part).cast("string") for part in WEEKLY_KEY))
+    amounts = {
+        "actual_qty": "total_qty",
+        "actual_cbm": "total_cbm",
+        "forecast_qty": _FORECAST_QTY,
+        "forecast_cbm": _FORECAST_CBM,
+    }
+    absent = F.lit(None).cast("double")
+    figures = listing.groupBy("view_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("total_cbm")).alias("rows_without_cbm"),
+        F.min_by(row, "position").alias("first_row"),
+        F.max_by(row, "position").alias("last_row"),
+        *(
+            (total(amount) if amount in listing.columns else absent).alias(label)
+            for label, amount in amounts.items()
+        ),
+    )
+    every_view = views.select("view_id", F.lit(name).alias("listing"))
+    return every_view.join(figures, "view_id", "left").fillna(0, ["row_count", "rows_without_cbm"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,14 +78,39 @@ def refresh_planning_tables(
 
 def store_listings(
     weekly: DataFrame, quantity: DataFrame, volume: DataFrame, views: DataFrame, paths: Paths
-) -> None:
-    """Overwrite the numbered history and forecast rows that each view selects."""
+) -> DataFrame:
+    """Overwrite the numbered history and forecast rows that each view selects.
+
+    Returns their stored manifest, which is taken from the listings as they were written.
+    """
     merged = planning.merge_predictions(quantity, volume)
     builders = {
         "history_listing": lambda: planning.history_listing(select_by_views(weekly, views)),
         "forecast_listing": lambda: planning.forecast_listing(select_by_views(merged, views)),
     }
-    _store_all(weekly.sparkSession, builders, paths, "planning")
+    manifests = [
+        planning.listing_manifest(listing, name.removesuffix("_listing"), views)
+        for name, listing in _store_all(weekly.sparkSession, builders, paths, "planning").items()
+    ]
+    return store_table(reduce(DataFrame.unionByName, manifests), paths.table("planning_manifest"))
+
+
+class Plan(NamedTuple):
+    """What the planning job stored, in brief: each view's headlines, and its listings' manifest."""
+
+    headlines: DataFrame
+    manifest: DataFrame
+
+
+def plan_views(
+    weekly: DataFrame, quantity: DataFrame, volume: DataFrame, views: DataFrame, paths: Paths
+) -> Plan:
+    """The planning job: overwrite the planning tables and both listings of all views."""
+    steps = [
+        partial(step, weekly, quantity, volume, views, paths)
+        for step in (refresh_planning_tables, store_listings)
+    ]
+    return Plan(*run_together(weekly.sparkSession, steps))
 
 
 def export_chart_tables(cleaned: DataFrame, quantity: DataFrame, paths: Paths) -> DataFrame:

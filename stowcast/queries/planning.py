@@ -99,6 +99,12 @@ def refresh_planning_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning_jobs.refresh_planning_tables(*inputs, job_settings(spark, data_dir).paths)
 
 
+def export_view_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planning job: it stores every view's two listings, and returns their manifest."""
+    inputs = (read(spark, data_dir) for read in (weekly_demand, _quantity, _volume, _views))
+    return planning_jobs.plan_views(*inputs, job_settings(spark, data_dir).paths).manifest
+
+
 def export_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart job: the stored rows behind the three standard charts."""
     cleaned, quantity = clean_shipments(spark, data_dir), _quantity(spark, data_dir)

@@ -141,3 +141,27 @@ UNION ALL SELECT 'actual_vs_predicted', week_start::VARCHAR, unnest(['actual', '
     unnest([sum(total_qty), sum(predicted_total_qty)])
 FROM qty_predictions GROUP BY week_start
 """
+
+
+def _manifest(name: str, listing: str, forecast_qty: str, forecast_cbm: str) -> str:
+    row = f"concat_ws('|', week_start, {KEYS})"
+    return f"""
+    SELECT view_id, '{name}' AS listing, coalesce(listed, 0) AS row_count,
+        coalesce(without_cbm, 0) AS rows_without_cbm, first_row, last_row, actual_qty, actual_cbm,
+        forecast_qty, forecast_cbm
+    FROM planner_views LEFT JOIN (
+        SELECT view_id, count(*) AS listed, count(*) - count(total_cbm) AS without_cbm,
+            first({row} ORDER BY position) AS first_row, last({row} ORDER BY position) AS last_row,
+            sum(coalesce(total_qty, 0)) AS actual_qty, sum(coalesce(total_cbm, 0)) AS actual_cbm,
+            sum({forecast_qty}) AS forecast_qty, sum({forecast_cbm}) AS forecast_cbm
+        FROM ({listing}) GROUP BY view_id
+    ) USING (view_id)
+    """
+
+
+_FORECAST_AMOUNTS = ("coalesce(predicted_total_qty, 0)", "coalesce(predicted_total_cbm, 0)")
+
+LISTING_MANIFEST = f"""
+{_manifest("history", HISTORY_LISTING, "NULL::DOUBLE", "NULL::DOUBLE")}
+UNION ALL {_manifest("forecast", FORECAST_LISTING, *_FORECAST_AMOUNTS)}
+"""

@@ -40,6 +40,7 @@ EXPECTED = {
     quality.check_raw_shipments: quality_sql.RAW_LINE_CHECKS,
     quality.validate_weekly_rules: quality_sql.WEEKLY_RULE_VIOLATIONS,
     quality.dataset_summary: quality_sql.UPLOAD_SUMMARY,
+    quality.summarise_inputs: quality_sql.INPUT_SUMMARIES,
     quality.missing_values: quality_sql.MISSING_VALUES,
     quality.duplicated_rows: quality_sql.DUPLICATED_ROWS,
     quality.invalid_dates: quality_sql.INVALID_DATES,
@@ -88,6 +89,7 @@ EXPECTED = {
     planning.warehouse_week_capacity: planning_sql.WAREHOUSE_WEEK_CAPACITY,
     planning.top_contributors: planning_sql.TOP_CONTRIBUTORS,
     planning.refresh_planning_tables: planning_sql.PLANNING_HEADLINES,
+    planning.export_view_listings: planning_sql.LISTING_MANIFEST,
     planning.export_chart_tables: planning_sql.CHART_ROWS,
     runs.upsert_run_history: runs_sql.MERGED_RUN_HISTORY,
     runs.run_lookup: runs_sql.LOOKED_UP_RUNS,
