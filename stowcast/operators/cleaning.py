@@ -190,6 +190,38 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
     return groups.groupBy(SOURCE_FILE).agg(*counts)
 
 
+def check_source_files(lines: DataFrame) -> DataFrame:
+    """Per source file of a table, which cannot lack headers: its lines and its unusable dates."""
+    by_file = type_lines(lines).groupBy(SOURCE_FILE)
+    return by_file.agg(
+        F.count("*").alias("data_rows"),
+        F.lit("").alias("missing_headers"),
+        F.count_if(F.isnull(SHIP_DATE)).alias("unparseable_dates"),
+    )
+
+
+def file_account(file_checks: DataFrame, rejected: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Add to each file's checks the lines that it lost per reason, and what it contributed.
+
+    The figures are tallies of the rejected lines and of the cleaned shipments, so no line is
+    shuffled for them. Whatever else is among a file's ``data_rows`` repeats a kept line.
+    """
+    lost = {f"{name}_rows": F.count_if(F.col("reason") == name) for name in REJECTION_REASONS}
+    kept = {
+        "kept_rows": F.count("*"),
+        "kept_qty": F.sum("total_qty"),
+        "kept_cbm": F.sum("total_cbm"),
+    }
+    account = file_checks
+    for rows, figures in ((rejected, lost), (cleaned, kept)):
+        by_file = rows.groupBy(F.col(SOURCE_FILE).alias("file"))
+        tallies = by_file.agg(*(figure.alias(name) for name, figure in figures.items()))
+        same_file = F.col(SOURCE_FILE).eqNullSafe(F.col("file"))
+        account = account.join(tallies, same_file, "left").drop("file").fillna(0, list(figures))
+    repeats = F.col("data_rows") - sum(map(F.col, lost), F.col("kept_rows"))
+    return account.select(*file_checks.columns, *lost, repeats.alias("duplicate_rows"), *kept)
+
+
 def duplicate_shipments(lines: DataFrame) -> DataFrame:
     """The shipments that came more than once, with their copies and the files that held them."""
     per_file = sound_lines(lines).groupBy(*SHIPMENT_KEY, SOURCE_FILE).count()

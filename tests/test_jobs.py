@@ -18,9 +18,11 @@ from stowcast.sources import files
 from stowcast.sources.scratch import shared_folder
 from stowcast.sources.tables import read_stored
 from tests.samples import (
+    LINES,
     RAW_HEADER,
     TEA,
     WEEKLY_HEADER,
+    line,
     read_json,
     rows_of,
     values_of,
@@ -98,6 +100,28 @@ def test_the_preprocessing_job_reports_per_file_and_leaves_no_copy(spark, settin
     ) == [("b.csv", "-1.0", "negative")]
 
 
+def test_the_account_has_every_file_and_counts_each_line_once(spark, settings, raw):
+    write_export(raw / "a.csv", weekly_rows([4] * 54))
+    write_export(raw / "_late.csv", [*weekly_rows([4, -1, 8]), ("never", *TEA, 1, 1)])
+    write_export(raw / "header.csv", [])
+    write_export(raw / "short.csv", weekly_rows([7]), RAW_HEADER.replace("Total CBM", "Note"))
+    preprocess_exports(spark, settings)
+    assert rows_of(read_stored(spark, settings.paths.table("file_account"))) == [
+        ("_late.csv", 4, "", 1, 1, 0, 1, 0, 2, 12.0, 3.0),
+        ("a.csv", 54, "", 0, 0, 0, 0, 1, 53, 212.0, 53.0),
+        ("header.csv", 0, "", 0, 0, 0, 0, 0, 0, 0.0, 0.0),
+        ("short.csv", 1, "Total CBM", 0, 1, 0, 0, 0, 0, 0.0, 0.0),
+    ]
+
+
+def test_a_table_without_source_files_is_accounted_for_as_one(spark, table, settings, tmp_path):
+    path, days = str(tmp_path / "lines.parquet"), ["2024-01-02"] * 2 + ["2025-06-03", "never"]
+    table(LINES, map(line, days)).drop("source_file").write.parquet(path)
+    preprocess_exports(spark, settings.with_paths(input=path))
+    account = read_stored(spark, settings.paths.table("file_account"))
+    assert rows_of(account) == [(path, 4, "", 1, 1, 0, 0, 1, 2, 20.0, 2.0)]
+
+
 def test_the_stored_weekly_table_is_reused_until_an_input_is_named(spark, settings, raw):
     write_export(raw / "a.csv", weekly_rows([1]))
     assert values_of(training_input(spark, settings), "total_qty") == [1]
