@@ -13,8 +13,9 @@ from stowcast.plans.end_to_end import analyze_train_report
 from stowcast.plans.forecast import forecast
 from stowcast.plans.inputs import read_input
 from stowcast.plans.outlook import store_outlook
-from stowcast.plans.planning import export_chart_tables, refresh_planning_tables, store_listings
+from stowcast.plans.planning import export_chart_tables, plan_views
 from stowcast.plans.preprocess import preprocess_exports
+from stowcast.plans.rescore import rescore
 from stowcast.plans.shipment_store import ShipmentStore
 from stowcast.plans.tracking import RunFailedError, run_history, run_tracked
 from stowcast.plans.train import stored_predictions, training_input
@@ -69,6 +70,9 @@ def _parser() -> ArgumentParser:
     command = add("merge", _merge, "merge a delivery into the cleaned and weekly tables")
     command.add_argument("delivery", help="raw lines: a CSV file or folder, or a Parquet table")
 
+    command = add("rescore", _rescore, "merge a delivery and correct the frames and predictions")
+    command.add_argument("delivery", help="raw lines: a CSV file or folder, or a Parquet table")
+
     command = add("follow", _follow, "merge Parquet deliveries as they arrive in a folder")
     command.add_argument("folder")
     command.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
@@ -153,6 +157,12 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     log.info("The delivery changed %d weekly rows", changes.count())
 
 
+def _rescore(spark: SparkSession, options: Namespace) -> None:
+    changes = rescore(_read(spark, options, options.delivery), _settings(options))
+    touched = changes.where(changes.change_type != "unchanged")
+    log.info("The delivery added or updated %d predictions", touched.count())
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     store = _store(spark, options)
     lines = read_feed(spark, options.folder, "shipment_lines", options.batch_files)
@@ -183,8 +193,7 @@ def _plan(spark: SparkSession, options: Namespace) -> None:
         views = tables.read_table(spark, options.views, TABLE_SCHEMAS["planner_views"])
     else:
         views = whole_network_view(weekly, options.capacity)
-    refresh_planning_tables(weekly, quantity, volume, views, settings.paths)
-    store_listings(weekly, quantity, volume, views, settings.paths)
+    plan_views(weekly, quantity, volume, views, settings.paths)
 
 
 def _charts(spark: SparkSession, options: Namespace) -> None:
@@ -210,7 +219,7 @@ def _runs(spark: SparkSession, options: Namespace) -> None:
 
 
 def _metrics(spark: SparkSession, options: Namespace) -> None:
-    if not _print_rows(runs.latest_metrics(_recorded_runs(spark, options))):
+    if not _print_rows(runs.served_metrics(_recorded_runs(spark, options))):
         raise FileNotFoundError("No training run has recorded metrics yet")
 
 

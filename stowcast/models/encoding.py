@@ -5,6 +5,7 @@ model. Both give every known key value its own code, treat the keys as unordered
 that they have never seen.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -81,21 +82,31 @@ class CategoryEncoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``features`` and the ``SLOT_COLUMNS``."""
-        digits, first_slot = {}, 0
+        digits = {name: digit for key in self._digits() for name, digit in key.items()}
+        inputs = [*digits, *self.numeric]
+        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep")
+        encoded = self.vocabulary.add_slots(frame).select("*", *digits.values())
+        return assembler.transform(encoded).drop(*digits)
+
+    def key_codes(self) -> list[Column]:
+        """Per key, the array of digits that its entry of ``SLOT_COLUMNS`` becomes."""
+        return [F.array(*key.values()).cast("array<int>") for key in self._digits()]
+
+    def _digits(self) -> Iterator[dict[str, Column]]:
+        """Per key, its categorical features by name."""
+        first_slot = 0
         for slot, size in zip(SLOT_COLUMNS, self.vocabulary.sizes):
             base, length = _numeral_system(size, max(self.bins - 1, 2))
             # A fit on one or two rows has too few bins even for a binary digit to be categorical.
             kind = {"type": "nominal", "num_vals": base + 1} if base < self.bins else {}
+            digits = {}
             for place in range(length):
                 name = f"{slot}_digit_{place}"
                 digit = F.floor((F.col(slot) - first_slot) / base**place) % base
                 level = F.coalesce(digit, F.lit(base)).cast("double")
                 digits[name] = level.alias(name, metadata={"ml_attr": kind})
+            yield digits
             first_slot += size
-        inputs = [*digits, *self.numeric]
-        assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep")
-        encoded = self.vocabulary.add_slots(frame).select("*", *digits.values())
-        return assembler.transform(encoded).drop(*digits)
 
 
 def _numeral_system(size: int, max_base: int) -> tuple[int, int]:
@@ -127,6 +138,10 @@ class IndicatorEncoder:
         vector = _sparse_vector(size, indices, values)
         return self.vocabulary.add_slots(frame).withColumn(FEATURES, vector)
 
+    def key_codes(self) -> list[Column]:
+        """Per key, the array of the indicators that it sets: one, or none for an unknown value."""
+        return [F.array_compact(F.array(slot)) for slot in SLOT_COLUMNS]
+
 
 Encoder = CategoryEncoder | IndicatorEncoder
 

@@ -18,10 +18,19 @@ from stowcast.parallel import run_together
 from stowcast.plans import end_to_end
 from stowcast.plans.forecast import forecast
 from stowcast.plans.planning import refresh_planning_tables
-from stowcast.plans.train import store_backtest, stored_predictions, train
+from stowcast.plans.rescore import rescore
+from stowcast.plans.shipment_store import ShipmentStore
+from stowcast.plans.train import (
+    store_backtest,
+    store_holdout,
+    store_model_frame,
+    stored_predictions,
+    train,
+)
 from stowcast.queries.demand import weekly_demand
 from stowcast.queries.features import holiday_calendar, model_frame
 from stowcast.queries.presets import STANDARD, job_settings
+from stowcast.queries.shipments import base_and_increment
 from stowcast.schema import HORIZON, MEASURES, SERIES_KEYS, WEEK, WEEKLY_KEY, predicted
 from stowcast.settings import FULL_SIZE_PRESET
 from stowcast.sources.scratch import materialize, materialize_by_column, scratch_folder
@@ -119,6 +128,33 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*WEEKLY_KEY, target, f"{target}_lag_1", *versions)
 
 
+def model_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories, brands and warehouses the saved quantity model can tell apart."""
+    target, folder = "total_qty", scratch_folder(spark, "models")
+    frame = materialize_by_column(model_frame(spark, data_dir, target))
+    split_date = STANDARD.validation.split_date
+    train_rows, _ = split_by_time(frame, split_date)
+    fit_forecaster(train_rows, target, STANDARD).save(spark, folder)
+    return evaluation.key_coverage(frame, load_forecaster(spark, folder, target), split_date)
+
+
+def rescore_late_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the earlier deliveries, then carry the later ones through to the predictions."""
+    settings = job_settings(spark, data_dir)
+    base, increment = base_and_increment(spark, data_dir)
+    store = ShipmentStore(spark, settings.paths)
+    store.merge(base)
+
+    def train_on_base(target: str) -> None:
+        store_holdout(store_model_frame(store.weekly(), target, settings), target, settings)
+
+    run_together(spark, [partial(train_on_base, target) for target in settings.model.targets])
+    return rescore(increment, settings).select(
+        *("target", *WEEKLY_KEY, "actual", "lag_1", "rolling_mean_12"),
+        *("change_type", "predicted_before", "predicted"),
+    )
+
+
 def next_week_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's forecast volume per warehouse, graded against the standard capacity."""
     forecaster = _standard_forecaster(spark, data_dir, "total_cbm")

@@ -86,6 +86,15 @@ def brand_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.brand_mix(clean_shipments(spark, data_dir))
 
 
+def base_and_increment(
+    spark: SparkSession, data_dir: str, increment_start: datetime = INCREMENT_START
+) -> list[DataFrame]:
+    """The raw lines received before ``increment_start``, and the others."""
+    lines = load_table(spark, data_dir, "shipment_lines")
+    is_late = F.col("received_at") >= F.lit(increment_start)
+    return [lines.where(part).select(SOURCE_FILE, *LINE_COLUMNS) for part in (~is_late, is_late)]
+
+
 def merge_late_shipments(
     spark: SparkSession, data_dir: str, increment_start: datetime = INCREMENT_START
 ) -> DataFrame:
@@ -93,11 +102,7 @@ def merge_late_shipments(
 
     Returns the merged weekly table, each row marked as inserted, updated or unchanged.
     """
-    lines = load_table(spark, data_dir, "shipment_lines")
-    is_late = F.col("received_at") >= F.lit(increment_start)
-    base, increment = (
-        lines.where(part).select(SOURCE_FILE, *LINE_COLUMNS) for part in (~is_late, is_late)
-    )
+    base, increment = base_and_increment(spark, data_dir, increment_start)
     store = ShipmentStore(spark, job_settings(spark, data_dir).paths)
     store.merge(base)
     return store.weekly_with_changes(store.merge(increment))

@@ -137,6 +137,23 @@ def test_model_save_load(result):
     assert_beats_the_last_value(result, "total_cbm", "total_cbm_lag_1", "predicted_after")
 
 
+def test_model_key_coverage(result):
+    rows = result.collect()
+    assert all(row.is_known == (row.train_rows > 0) for row in rows)
+    assert {row.key_value for row in rows if not row.is_known} == {*OPENED_LATE, "ZERO"}
+    for dimension in ("category", "brand", "whseid"):
+        values = [row for row in rows if row.dimension == dimension]
+        assert sum(row.test_rows for row in values) == HOLDOUT_ROWS
+        assert len({row.input_code for row in values if not row.is_known}) == 1
+        assert len({row.input_code for row in values}) == sum(row.is_known for row in values) + 1
+
+
+def test_rescore_late_shipments(result):
+    unchanged = result.where("change_type = 'unchanged' AND predicted = predicted_before")
+    assert unchanged.count() == result.count() == 2 * HOLDOUT_ROWS
+    assert_beats_the_last_value(result, "actual", "lag_1", "predicted")
+
+
 def test_batch_forecast(result):
     answers = result.collect()
     assert [answer.call_id for answer in answers] == [1] * (SERIES + 1)
