@@ -83,6 +83,13 @@ def test_the_report_and_the_history_show_the_trained_metrics(command, trained, c
     assert (run["run_type"], quantity["wmape"]) == ("report", entry["wmape"])
 
 
+def test_a_resent_delivery_changes_no_prediction(spark, command, trained, tmp_path):
+    assert command("rescore", write_export(tmp_path / "resent.csv", PANEL[:3])) == 0
+    changes = spark.read.parquet(trained.paths.table("prediction_changes")).collect()
+    outcomes = {(row.change_type, row.predicted - row.predicted_before) for row in changes}
+    assert outcomes == {("unchanged", 0)}
+
+
 def test_forecasts_come_from_the_saved_models(spark, command, trained, stored, tmp_path):
     series = PANEL[0][1:4]
     history = write_export(tmp_path / "history.csv", PANEL[:44], WEEKLY_HEADER)

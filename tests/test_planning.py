@@ -10,7 +10,7 @@ from stowcast.functions import metrics
 from stowcast.operators import accuracy, joins, planning
 from stowcast.operators.ranking import with_position
 from stowcast.operators.views import select_by_views, whole_network_view
-from stowcast.plans.planning import refresh_planning_tables
+from stowcast.plans.planning import refresh_planning_tables, store_listings
 from stowcast.schema import TABLE_SCHEMAS, WEEKLY_SCHEMA
 from stowcast.sources.tables import read_stored
 from tests.comparison import assert_same_rows
@@ -194,3 +194,22 @@ def test_without_predictions_accuracy_has_no_grade(table, views, settings):
     headlines = refresh_planning_tables(*empty, views, settings.paths)
     figures = rows_of(headlines, "qty_wmape", "wmape_status", "uncertain_brands")
     assert figures == [(None, "No threshold", 0)] * 3
+
+
+def test_new_listings_replace_those_of_removed_and_emptied_views(
+    spark, table, predictions, views, settings
+):
+    weekly, first = table(WEEKLY_SCHEMA, weekly_rows([4, 8])), f"{week(0)}|SOAP|FOAM|W2"
+    manifest = store_listings(weekly, *predictions, views, settings.paths)
+    assert rows_of(manifest.where("view_id = 3")) == [
+        (3, "forecast", 1, 1, first, first, 0.0, 0.0, 4.0, 0.0),
+        (3, "history", 0, 0, *[None] * 6),
+    ]
+    ends = rows_of(manifest.where("view_id = 1 AND listing = 'history'"), "first_row", "last_row")
+    assert ends == [(f"{week(1)}|TEA|LEAF|W1", f"{week(0)}|TEA|LEAF|W1")]
+
+    emptied = table(VIEWS, [view(1, brands=[])])
+    manifest = store_listings(weekly, *predictions, emptied, settings.paths)
+    assert rows_of(manifest, "view_id", "row_count") == [(1, 0)] * 2
+    for name in ("history", "forecast"):
+        assert read_stored(spark, settings.paths.table(f"planning_{name}_listing")).isEmpty()

@@ -1,11 +1,11 @@
 """Ready-made queries and findings on a few made-up rows, against results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from math import sqrt
 
 import pytest
 
-from stowcast.operators.profiles import dataset_summary
+from stowcast.operators.profiles import dataset_summary, summarise_tables
 from stowcast.operators.quality_suite import analyze_table
 from stowcast.queries import accuracy, demand, planning
 from stowcast.schema import TABLE_SCHEMAS, WEEKLY_SCHEMA
@@ -113,3 +113,18 @@ def test_the_date_range_falls_back_to_the_week_column(table):
         dataset_summary(weekly, settings), "date_min", "date_max"
     ) == [(week(0), week(2))]
     assert analyze_table(weekly, settings).dataset["date_max"] == week(2)
+
+
+def test_summaries_keep_the_time_of_day_and_bear_absent_columns(table):
+    noon, day = datetime(2024, 1, 2, 12), datetime(2024, 1, 8)
+    inputs = {
+        "both": table("ship_date timestamp_ntz, monday date", [(noon, week(0))]),
+        "empty": table("total_qty double"),
+        "text": table("monday string, total_qty string", [("2024-01-08", "-2"), ("1/1", "12d")]),
+    }
+    settings = QualitySettings(date_column="ship_date", week_column="monday")
+    assert rows_of(summarise_tables(inputs, settings)) == [
+        ("both", 1, "ship_date", noon, noon, None),
+        ("empty", 0, None, None, None, 0.0),
+        ("text", 2, "monday", day, day, -2.0),
+    ]
