@@ -1,15 +1,23 @@
 """Depth-first order in a forest of any depth and width (Tarjan and Vishkin, 1985).
 
 A walk through a tree enters and leaves each node once, and the step before each step is known from
-a node's parent, previous sibling or last child. Pointer doubling then sums along the walk in
-rounds that grow with the logarithm of its length. Every step has at most one successor, so no
+a node's parent, previous sibling or last child. Pointer doubling then sums along the walk: first
+inside a task for each block of neighbouring steps, which settles most trees, and then by joins for
+the walks that leave their block. No more than one block's steps ever point at the same step, so no
 join has a hot key, however large a tree or a family is.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowcast.sources.scratch import materialize
+from stowcast.llm.tasks import prepare_workers
+from stowcast.operators.joins import broadcast_if_small
+from stowcast.sources.scratch import materialize, materialize_by_column
+
+_SUMS = ("entered", "depth")
+_NO_STEP = -1
 
 
 def _enter(node: str) -> Column:
@@ -40,27 +48,50 @@ def _walk(nodes: DataFrame) -> DataFrame:
     return related.select(F.inline(F.array(entering, leaving)))
 
 
+def _doubled_in_block(block: pa.Table) -> pa.Table:
+    """Extend every step backwards until its walk starts or leaves the block."""
+    block = block.sort_by("step")
+    steps, before = block["step"].to_numpy(), block["before"].fill_null(_NO_STEP).to_numpy().copy()
+    sums = np.column_stack([block[name].to_numpy() for name in _SUMS])
+    while len(inside := np.flatnonzero((before >= steps[0]) & (before <= steps[-1]))):
+        earlier = np.searchsorted(steps, before[inside])
+        sums[inside] += sums[earlier]
+        before[inside] = before[earlier]
+    pointers = pa.array(before, mask=before == _NO_STEP)
+    return pa.table({"step": steps, "before": pointers, **dict(zip(_SUMS, sums.T))})
+
+
 def _doubled(steps: DataFrame) -> DataFrame:
     """Let every step that has not reached the start of its walk cover twice as many steps."""
     pending, earlier = steps.where(F.col("before").isNotNull()).alias("a"), steps.alias("b")
     extended = pending.join(earlier, F.col("a.before") == F.col("b.step")).select(
         "a.step",
         "b.before",
-        *((F.col(f"a.{name}") + F.col(f"b.{name}")).alias(name) for name in ("entered", "depth")),
+        *((F.col(f"a.{name}") + F.col(f"b.{name}")).alias(name) for name in _SUMS),
     )
     return steps.where(F.col("before").isNull()).unionByName(extended).hint("rebalance")
 
 
-def depth_first(nodes: DataFrame) -> DataFrame:
+def depth_first(nodes: DataFrame, block_steps: int = 32_768) -> DataFrame:
     """``node, position, depth``, both counted from 0 in each ``tree``.
 
-    ``nodes`` has ``tree, node, parent``. Siblings must have consecutive numbers in their order;
-    the nodes of a tree that have no parent are siblings too.
+    ``nodes`` has ``tree, node, parent``, and no negative numbers. Siblings must have consecutive
+    numbers in their order; the nodes of a tree that have no parent are siblings too.
+    ``block_steps`` bounds what a task holds at once, and changes no result.
     """
-    steps = materialize(_walk(nodes))
-    while not steps.where(F.col("before").isNotNull() & (F.col("step") % 2 == 0)).isEmpty():
-        steps = materialize(_doubled(steps))
-    return steps.where(F.col("step") % 2 == 0).select(
+    prepare_workers()
+    walk = _walk(nodes)
+    blocks = walk.withColumn("block", F.expr(f"step div {block_steps}")).groupBy("block")
+    steps = materialize_by_column(blocks.applyInArrow(_doubled_in_block, walk.schema.toNullable()))
+
+    is_pending, enters = F.col("before").isNotNull(), F.col("step") % 2 == 0
+    pending, settled = steps.where(is_pending), steps.where(~is_pending)
+    awaited = broadcast_if_small(pending.select(F.col("before").alias("step")), pending.count())
+    crossing = materialize(pending.unionByName(settled.join(awaited, "step", "left_semi")))
+    while not crossing.where(is_pending & enters).isEmpty():
+        crossing = materialize(_doubled(crossing))
+    summed = settled.join(awaited, "step", "left_anti").unionByName(crossing)
+    return summed.where(enters).select(
         F.shiftright("step", 1).alias("node"),
         (F.col("entered") - 1).alias("position"),
         (F.col("depth") - 1).alias("depth"),
