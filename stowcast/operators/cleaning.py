@@ -17,7 +17,9 @@ from stowcast.functions.cells import (
     parse_ship_time,
 )
 from stowcast.functions.conditions import any_of
+from stowcast.operators.joins import broadcast_if_small
 from stowcast.schema import MEASURES, SERIES_KEYS, SHIP_DATE, SHIPMENT_KEY, SOURCE_FILE
+from stowcast.sources.scratch import materialize
 
 REJECTION_REASONS = ("missing", "blank_key", "negative")
 
@@ -146,48 +148,63 @@ def ledger_shipments(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.isnull(_REASON)).drop(_REASON, _HAS_DATE, _COPIES)
 
 
-def _line_counts(copies: Column, is_shipment: Column) -> list[Column]:
-    """Aggregates that split the input lines into those lost for each reason and those kept."""
+def _lines_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col(_COPIES))))
 
-    def lines_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0))
 
-    reason, kept = F.col(_REASON), F.count_if(is_shipment)
-    return [
-        lines_where(F.lit(True)).alias("input_rows"),
-        *(lines_where(reason == name).alias(f"{name}_rows") for name in REJECTION_REASONS),
-        (lines_where(reason.isNull()) - kept).alias("duplicate_rows"),
-        kept.alias("kept_rows"),
-    ]
+def _lost_and_kept() -> list[Column]:
+    """Aggregates over collapsed lines: those rejected for each reason, and the shipments."""
+    reason = F.col(_REASON)
+    lost = (_lines_where(reason == name).alias(f"{name}_rows") for name in REJECTION_REASONS)
+    return [*lost, F.count_if(reason.isNull()).alias("kept_rows")]
+
+
+def _line_counts() -> list[Column | str]:
+    """``input_rows`` and what became of them: a line neither rejected nor kept is a repeat."""
+    lost = [f"{name}_rows" for name in REJECTION_REASONS]
+    repeats = F.col("input_rows") - sum(map(F.col, lost), F.col("kept_rows"))
+    return ["input_rows", *lost, repeats.alias("duplicate_rows"), "kept_rows"]
 
 
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """One row: the lines read, lost per reason and kept, and how many had no usable date."""
-    undated = F.sum(F.when(~F.col(_HAS_DATE), F.col(_COPIES)))
-    return ledger.agg(
-        *_line_counts(F.col(_COPIES), F.isnull(_REASON)),
-        F.coalesce(undated, F.lit(0)).alias("unparseable_dates"),
+    totals = ledger.agg(
+        _lines_where(F.lit(True)).alias("input_rows"),
+        *_lost_and_kept(),
+        _lines_where(~F.col(_HAS_DATE)).alias("unparseable_dates"),
     )
+    return totals.select(*_line_counts(), "unparseable_dates")
+
+
+def _numbered_files(lines: DataFrame) -> DataFrame:
+    """``file, input_rows, file_number`` per source file. The numbers rise with the names."""
+    by_file = lines.groupBy(F.col(SOURCE_FILE).alias("file"))
+    in_order = by_file.agg(F.count("*").alias("input_rows")).orderBy(F.asc_nulls_last("file"))
+    return materialize(in_order.withColumn("file_number", F.monotonically_increasing_id()))
 
 
 def cleaning_audit(lines: DataFrame) -> DataFrame:
     """Per source file: the lines read, lost per reason and kept.
 
-    A shipment counts as kept in the smallest file that holds it. Two grouping sets give both
-    the tallies per file and that file per shipment from one scan and one large shuffle.
+    A shipment counts as kept in the smallest file that holds it. Spark sorts the rows to find the
+    least of several texts, but hashes them for the least of numbers. So a pass over the file names
+    alone numbers them, and each line is then parsed and shuffled once.
     """
-    typed = type_lines(lines).select(*SHIPMENT_KEY, SOURCE_FILE)
-    judged = typed.withColumns({"file": F.col(SOURCE_FILE), _REASON: rejection_reason()})
-    groups = judged.groupingSets(
-        [[_REASON, "file"], [_REASON, *SHIPMENT_KEY]], _REASON, "file", *SHIPMENT_KEY
-    ).agg(
-        (F.grouping("file") == 0).alias("per_file"),
-        F.min(SOURCE_FILE).alias(SOURCE_FILE),
-        F.count("*").alias("copies"),
+    lines = normalize_headers(lines)
+    files = _numbered_files(lines)
+    numbers = broadcast_if_small(files.select("file", "file_number"), files.count())
+    typed = type_lines(lines).select(*SHIPMENT_KEY, SOURCE_FILE, rejection_reason().alias(_REASON))
+    numbered = typed.join(numbers, F.col(SOURCE_FILE).eqNullSafe(F.col("file")))
+
+    is_sound = F.isnull(_REASON)
+    shipment = (F.when(is_sound, F.col(name)).alias(name) for name in SHIPMENT_KEY)
+    rejected_in = F.when(~is_sound, F.col("file_number")).alias("rejected_in")
+    collapsed = numbered.groupBy(*shipment, _REASON, rejected_in).agg(
+        F.min("file_number").alias("file_number"), F.count("*").alias(_COPIES)
     )
-    per_file = F.col("per_file")
-    counts = _line_counts(F.when(per_file, F.col("copies")), ~per_file & F.isnull(_REASON))
-    return groups.groupBy(SOURCE_FILE).agg(*counts)
+    tallies = collapsed.groupBy("file_number").agg(*_lost_and_kept())
+    audit = files.join(tallies, "file_number", "left").fillna(0, tallies.columns)
+    return audit.select(F.col("file").alias(SOURCE_FILE), *_line_counts())
 
 
 def check_source_files(lines: DataFrame) -> DataFrame:

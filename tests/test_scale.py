@@ -73,6 +73,11 @@ def test_a_rollup_drops_the_source_file_and_so_aggregates_by_hashing(spark, smal
     assert "source_file" not in plan and "SortAggregate" not in plan
 
 
+def test_the_audit_neither_doubles_nor_sorts_the_lines(spark, small_data):
+    plan = plan_of(shipments.cleaning_audit(spark, small_data))
+    assert not re.search("Expand|SortAggregate", plan)
+
+
 def test_one_large_series_spreads_over_all_partitions_in_cleaning(spark, many_partitions):
     lines = spark.range(8_000).selectExpr(
         "'2024-01-02' AS actualshipdate",
