@@ -19,7 +19,7 @@ from stowcast.llm.ragged import from_binary, from_lists, to_binary, to_lists
 from stowcast.llm.tasks import batch_slices, map_text, prepare_workers, whole_text
 from stowcast.llm.transducer import Transducer, compile_transducer
 from stowcast.sources import files
-from stowcast.sources.scratch import scratch_folder
+from stowcast.sources.scratch import materialize_by_column, scratch_folder
 
 # With the number of words, this bounds the lexicon, which every executor receives.
 MAX_LEXICON_WORD_BYTES = 64
@@ -63,16 +63,26 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("occurrences"))
 
 
+def most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
+    """The rows of ``counts`` above the lowest number of ``occurrences`` that leaves ``max_words``.
+
+    Equally frequent words stay or go together, so there may be fewer. Sorting for the top words
+    would send that many from every partition to one task; the threshold needs only a histogram.
+    """
+    histogram = counts.groupBy("occurrences").count().orderBy(F.desc("occurrences"))
+    words = 0
+    for occurrences, tied_words in histogram.take(max_words + 1):
+        words += tied_words
+        if words > max_words:
+            return counts.where(F.col("occurrences") > occurrences)
+    return counts
+
+
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 65_536) -> Lexicon:
-    """Compile the ``max_words`` most frequent repeated words, and the added tokens."""
-    frequent = (
-        word_counts(docs, vocabulary)
-        .where((F.col("occurrences") > 1) & (F.length("word") <= MAX_LEXICON_WORD_BYTES))
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(max_words)
-        .toArrow()["word"]
-        .combine_chunks()
-    )
+    """Compile up to ``max_words`` of the most frequent repeated words, and the added tokens."""
+    is_candidate = (F.col("occurrences") > 1) & (F.length("word") <= MAX_LEXICON_WORD_BYTES)
+    candidates = materialize_by_column(word_counts(docs, vocabulary).where(is_candidate))
+    frequent = most_frequent(candidates, max_words).toArrow()["word"].combine_chunks()
     word_ids = dict(zip(frequent.to_pylist(), vocabulary.merge(frequent).to_pylist()))
     word_ids |= {token: [id_] for token, id_ in vocabulary.added_ids.items()}
     spark = docs.sparkSession
