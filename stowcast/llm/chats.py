@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowcast.llm.groups import without_repeats
 from stowcast.llm.quote_syntax import parse_message
 from stowcast.llm.reply_order import depth_first
 from stowcast.llm.tasks import map_text
 from stowcast.operators.ranking import with_position
-from stowcast.sources.scratch import materialize, scratch_folder
-from stowcast.sources.tables import store_table
+from stowcast.sources.scratch import materialize, materialize_by_column
 
 # The uses of one passage are searched in stretches of this many turns, each in its own task.
 _TURNS_PER_STRETCH = 1024
@@ -30,14 +30,14 @@ def _nulls_last(column: str, **more: Column) -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """``chat, message, role, text, passages`` once for each distinct row."""
+    """``chat, message, role, text, passages`` for each row, so that no quote is ever shuffled."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array([parse_message(text) for text in texts.to_pylist()], _PARSED)
 
     returns = "struct<text string, passages array<struct<level int, digest long, size long>>>"
     content = F.xxhash64("role", F.isnull("role"), "text", F.isnull("text"))
-    rows = messages.select("conv_id", F.col("turn").cast("long"), "role", "text").distinct()
+    rows = messages.select("conv_id", F.col("turn").cast("long"), "role", "text")
     return rows.select(
         _nulls_last("conv_id").alias("chat"),
         _nulls_last("turn", content=content).alias("message"),
@@ -92,8 +92,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     comes last and cannot be quoted, null conv_ids form one conversation, and a null role stays
     null. An empty table gives an empty result, and other columns are not read.
     """
-    parsed = store_table(_parsed(messages), scratch_folder(messages.sparkSession, "messages"))
     key = ["chat", "message"]
+    parsed = without_repeats(materialize_by_column(_parsed(messages)), key)
     linked = materialize(parsed.select(*key).join(_parents(parsed), key, "left"))
     by_family = with_position(linked, ["chat", "answers", "message"])
     numbered = by_family.withColumnRenamed("position", "node")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowcast.operators.joins import broadcast_if_small
+from stowcast.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from stowcast.sources.scratch import materialize
 
 # A hot key's rows are joined in up to this many parts.
@@ -30,6 +30,21 @@ def with_group_values(
     return salted.join(values.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
+def without_repeats(stored: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each ``key``, which is never null, of a table that is cheap to read again.
+
+    The keys are counted first, so that wide rows are shuffled only if their key repeats. Copies
+    are combined before they are shuffled, however many there are.
+    """
+    repeated = materialize(stored.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if not (count := repeated.count()):
+        return stored
+    if count > MAX_BROADCAST_ROWS:
+        return stored.dropDuplicates(key)
+    copies = stored.join(F.broadcast(repeated), key, "left_semi").dropDuplicates(key)
+    return stored.join(F.broadcast(repeated), key, "left_anti").unionByName(copies)
+
+
 def bounded_sample(rows: DataFrame, stratum: str, per_stratum: int) -> DataFrame:
     """Up to ``per_stratum`` rows of each non-null stratum, chosen by a hash of ``doc_id``.
 
