@@ -53,8 +53,8 @@ def _all_terms(texts: pa.Array) -> pa.Array:
     return to_lists(terms.dictionary.take(numbers), bounds)
 
 
-def telling_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.5) -> list[str]:
-    """The terms that point most clearly to ``label`` 1 in a sample of ``text, label, weight``."""
+def telling_terms(sample: DataFrame, min_precision: float = 0.5) -> list[str]:
+    """All terms that point to ``label`` 1 in a sample of ``text, label, weight``, best first."""
     terms = map_text(_all_terms, "array<string>", max_bytes=2**19).alias("terms")
     uses = sample.select("label", "weight", terms).withColumn("term", F.explode("terms"))
     positive = F.col("label") == 1
@@ -64,8 +64,9 @@ def telling_terms(sample: DataFrame, max_terms: int, min_precision: float = 0.5)
     )
     telling = counted.where((F.col("support") > 1) & (F.col("precision") >= min_precision))
     merit = F.log1p("support") * F.col("precision") ** 4
-    best = telling.orderBy(merit.desc(), F.length("term").desc(), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    rows = telling.select("term", merit.alias("merit"), F.length("term").alias("length")).toArrow()
+    order = [("merit", "descending"), ("length", "descending"), ("term", "ascending")]
+    return rows.sort_by(order)["term"].to_pylist()
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@
    and how they depend on each other. It gives each document a probability of being toxic.
 3. A linear classifier is trained on those probabilities. Beside the votes it sees single terms,
    also ones that no voter knows but that keep company with theirs.
+
+Copies and near copies of a text are no further evidence, so each step learns from them once.
 """
 
 from collections.abc import Sequence
@@ -23,6 +25,7 @@ from stowcast.llm.fitting import minimise
 from stowcast.llm.groups import binary_labels, sampled_texts
 from stowcast.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from stowcast.llm.ragged import from_lists, row_bounds, row_numbers, row_sums, to_lists
+from stowcast.llm.simhash import near_duplicates
 from stowcast.llm.tasks import map_text
 from stowcast.llm.terms import covering_terms, find_terms, telling_terms
 from stowcast.llm.voters import BUILTIN_VOTERS, Voter
@@ -44,7 +47,6 @@ class ToxicitySettings:
 
     documents_per_label: int = 3000
     """Of the labelled documents that lexicons are mined from, and of the classifier's sample."""
-    max_terms: int = 4096
     mined_lexicons: int = 6
     ridge: float = 0.05
 
@@ -103,25 +105,45 @@ class ToxicityModel:
         return {voter.name: share if voter.leaning > 0 else 1 - share for voter, share in shares}
 
 
-def _mined_voters(docs: DataFrame, known: DataFrame, settings: ToxicitySettings) -> list[Voter]:
+def _copy_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id, component_id`` once for each id that is not null; near copies share a component."""
+    groups = near_duplicates(docs).where(F.col("doc_id").isNotNull())
+    return materialize(groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
+
+
+def _without_copies(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of the ``rows`` in one of the ``groups`` that differ only in ``doc_id``, the smallest id.
+
+    A near copy with another label or other votes stays, as its few changed words are what counts.
+    """
+    others = [column for column in rows.columns if column != "doc_id"]
+    alike = rows.join(groups, "doc_id").groupBy("component_id", *others)
+    return alike.agg(F.min("doc_id").alias("doc_id")).select(rows.columns)
+
+
+def _mined_voters(
+    docs: DataFrame, known: DataFrame, groups: DataFrame, settings: ToxicitySettings
+) -> list[Voter]:
     """Lexicons that take the mined terms in turn, so that each is a separate witness."""
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = sampled_texts(docs, present, "label", settings.documents_per_label)
-    terms = covering_terms(sample, telling_terms(sample, settings.max_terms))
+    distinct = materialize(_without_copies(known, groups))
+    sample = sampled_texts(docs, distinct, "label", settings.documents_per_label)
+    terms = covering_terms(sample, telling_terms(sample))
     count = min(settings.mined_lexicons, len(terms))
     return [Voter(f"mined_{turn + 1}", tuple(terms[turn::count])) for turn in range(count)]
 
 
 def posterior_labels(
-    docs: DataFrame, known: DataFrame, voters: Sequence[Voter]
+    docs: DataFrame, known: DataFrame, groups: DataFrame, voters: Sequence[Voter]
 ) -> tuple[LabelModel, DataFrame]:
     """The label model of all documents' votes, and ``doc_id, posterior`` for every row.
 
-    ``known`` gives ``doc_id, label`` where the label needs no estimate.
+    ``known`` gives ``doc_id, label`` where the label needs no estimate. ``groups`` gives ``doc_id,
+    component_id``; the documents of a component that agree in votes and label count as one.
     """
     voted = docs.select("doc_id", map_text(Panel(tuple(voters)).votes, "long").alias("votes"))
     voted = materialize(voted.join(known, "doc_id", "left").fillna({"label": UNLABELLED}))
-    tally = voted.groupBy("votes", "label").count().toArrow()
+    distinct = _without_copies(voted, groups).unionByName(voted.where(F.col("doc_id").isNull()))
+    tally = distinct.groupBy("votes", "label").count().toArrow()
     tally = tally.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tally.columns)
 
@@ -174,16 +196,18 @@ def fit_toxicity_model(
     """
     if len(voters) + settings.mined_lexicons > MAX_VOTERS:
         raise ValueError(f"There can be at most {MAX_VOTERS} voters, mined lexicons included")
+    groups = _copy_groups(docs)
     if labels is None:
         known = local_table(docs.sparkSession, [], "doc_id long, label int")
     else:
         known = materialize(binary_labels(labels, "toxic"))
-        voters = [*voters, *_mined_voters(docs, known, settings)]
+        voters = [*voters, *_mined_voters(docs, known, groups, settings)]
 
-    label_model, posteriors = posterior_labels(docs, known, voters)
+    label_model, posteriors = posterior_labels(docs, known, groups, voters)
     sided = posteriors.withColumn("label", (F.col("posterior") >= 0.5).cast("int"))
-    sample = sampled_texts(docs, sided, "label", settings.documents_per_label)
-    panel = Panel(tuple(voters), tuple(telling_terms(sample, settings.max_terms)))
+    distinct = materialize(_without_copies(sided, groups))
+    sample = sampled_texts(docs, distinct, "label", settings.documents_per_label)
+    panel = Panel(tuple(voters), tuple(telling_terms(sample)))
     fitted = _fit_classifier(sample, panel, settings.ridge)
     return ToxicityModel(panel, label_model, fitted[:-1], float(fitted[-1]))
 
