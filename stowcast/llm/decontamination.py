@@ -11,7 +11,7 @@ Documents are never shuffled: the benchmark travels to them, in blocks of a boun
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowcast.llm.edit_distance import best_match, column_distances
-from stowcast.llm.ragged import bounds_of, row_bounds, row_numbers, to_lists, to_structs
+from stowcast.llm.ragged import bounds_of, row_bounds, row_numbers, row_sums, to_lists, to_structs
 from stowcast.llm.tasks import map_text, whole_text
-from stowcast.llm.words import Folded, to_string
+from stowcast.llm.words import SPACE, Folded, character_kinds, code_points, to_string
 
 _SPAN_FIELDS = "distance long, start long, stop long"
 
@@ -35,6 +35,17 @@ _WORD_BITS = 63
 _SYMBOL_CLASSES = 64
 _HITS_AT_ONCE = 50_000
 
+_LINE_BREAK, _UNSPACED = 1, 2
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """Per code point, whether it ends a line or is of a script without spaces between words."""
+    return character_kinds(
+        r"[\n-\r\x85\u2028\u2029]",
+        r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]",
+    )
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -43,7 +54,10 @@ class MatchSettings:
     error_rate: float = 0.1
     """The error budget per character of an item, rounded down."""
     min_item_length: int = 20
-    """Shorter items occur in innocent text too, and so prove nothing."""
+    """Shorter items resemble innocent text, so they must occur unedited and as whole words.
+
+    One that is a single word must fill a line. In scripts without spaces each character is a word.
+    """
     block_characters: int = 2_000_000
     """How much of the benchmark a task holds at once; a larger one takes several passes."""
 
@@ -61,9 +75,14 @@ class _PieceIndex:
         self.items = [joined[start:stop].rstrip(" ") for start, stop in pairwise(folded.bounds)]
         self.lengths = np.array([len(item) for item in self.items], np.int64)
         self.budgets = (self.lengths * settings.error_rate + 1e-9).astype(np.int64)
+        self.short = self.lengths < settings.min_item_length
+        self.budgets[self.short] = 0
+        unspaced = row_sums(_kinds().take(folded.symbols) == _UNSPACED, folded.bounds)
+        spaces = row_sums(folded.symbols == SPACE, folded.bounds)
+        self.single_word = (spaces == 1) & ((unspaced == 0) | (self.lengths == 1))
 
         pieces, sections = [], []
-        for item in np.flatnonzero(self.lengths >= settings.min_item_length):
+        for item in np.flatnonzero(self.lengths):
             text, count = self.items[item], self.budgets[item] + 1
             cuts = (np.arange(count + 1) * len(text) // count).tolist()
             for first in range(0, count, _PIECES_PER_SECTION):
@@ -119,6 +138,29 @@ class _PieceIndex:
         return reduce(np.minimum, column_distances(matches, lengths.astype(np.uint64))) <= budgets
 
 
+@dataclass
+class _Boundaries:
+    """Where words and lines end in a batch of texts. Spans are those of its folded symbols."""
+
+    points: np.ndarray
+    folded: Folded
+
+    @cached_property
+    def _ends_line(self) -> np.ndarray:
+        ends = np.zeros(len(self.folded.symbols), bool)
+        ends[self.folded.places(np.flatnonzero(_kinds().take(self.points) == _LINE_BREAK))] = True
+        return ends
+
+    def _between_words(self, places: np.ndarray) -> np.ndarray:
+        sides = self.folded.symbols[np.stack([places - 1, places])]
+        return ((sides == SPACE) | (_kinds().take(sides) == _UNSPACED)).any(axis=0)
+
+    def enclose(self, starts: np.ndarray, stops: np.ndarray, as_line: np.ndarray) -> np.ndarray:
+        """Whether each span consists of whole words or, where ``as_line``, is a whole line."""
+        lines = self._ends_line[starts - 1] & self._ends_line[stops]
+        return np.where(as_line, lines, self._between_words(starts) & self._between_words(stops))
+
+
 @dataclass
 class _BlockSearch:
     """Finds one block's items in batches of texts. Each task builds its own index."""
@@ -131,7 +173,7 @@ class _BlockSearch:
     def _index(self) -> _PieceIndex:
         return _PieceIndex(self.texts, self.settings)
 
-    def _windows(self, joined: str, folded: Folded) -> list[list[int]]:
+    def _windows(self, joined: str, folded: Folded, boundaries: _Boundaries) -> list[list[int]]:
         """Sorted ``text, item, start, stop`` around the hits, with overlapping ones united."""
         found = [np.empty((0, 4), np.int64)]
         for candidates in self._index.candidates(joined, folded.symbols):
@@ -140,7 +182,11 @@ class _BlockSearch:
             stops, slack = starts + self._index.lengths[items], self._index.budgets[items]
             first = np.maximum(starts - slack, folded.bounds[texts])
             last = np.minimum(stops + slack, folded.bounds[texts + 1] - 1)
-            found.append(np.unique(np.column_stack([texts, items, first, last]), axis=0))
+            kept = ~self._index.short[items]
+            if not kept.all():
+                whole = boundaries.enclose(first, last, self._index.single_word[items])
+                kept |= whole & (first == starts)
+            found.append(np.unique(np.column_stack([texts, items, first, last])[kept], axis=0))
         united = []
         for window in np.unique(np.concatenate(found), axis=0).tolist():
             if united and united[-1][:2] == window[:2] and window[2] <= united[-1][3]:
@@ -150,9 +196,10 @@ class _BlockSearch:
         return united
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        folded = Folded.of(texts)
+        points, bounds = code_points(texts)
+        folded = Folded.of_points(points, bounds)
         joined, best = to_string(folded.symbols), {}
-        for text, item, start, stop in self._windows(joined, folded):
+        for text, item, start, stop in self._windows(joined, folded, _Boundaries(points, folded)):
             allowed = best[text, item][0] - 1 if (text, item) in best else self._index.budgets[item]
             if allowed >= 0:
                 if match := best_match(self._index.items[item], joined[start:stop], allowed):

@@ -83,6 +83,10 @@ class Folded:
         """Where the symbols at ``places`` stood in their original ``texts``, in code points."""
         return self._origins[places] - self._text_starts[texts]
 
+    def places(self, origins: np.ndarray) -> np.ndarray:
+        """The places of the symbols that stand for the batch's code points at ``origins``."""
+        return np.searchsorted(self._origins, origins, "right") - 1
+
 
 @dataclass(frozen=True)
 class Words:

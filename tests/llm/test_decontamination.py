@@ -30,6 +30,12 @@ def folded(text: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
+def holds_short_item(text: str, item: str) -> bool:
+    if " " in item:
+        return f" {item} " in f" {folded(text)} "
+    return item in map(folded, text.splitlines())
+
+
 def edited(text: str, edits: int, chance: random.Random) -> str:
     for _ in range(edits):
         at = chance.randrange(len(text))
@@ -64,7 +70,7 @@ def test_exactly_the_items_within_their_budget_are_found(documents, table, rate,
         (doc_id, item_id, edits)
         for doc_id, text in rows
         for item_id, item in items
-        if len(folded(item)) >= 20
+        if (len(folded(item)) >= 20 or holds_short_item(text, folded(item)))
         and (edits := distance(folded(item), folded(text))) <= len(folded(item)) * rate + 1e-9
     ]
     settings = MatchSettings(error_rate=rate, block_characters=block)
@@ -88,6 +94,33 @@ def test_an_item_is_not_pieced_together_from_neighbouring_documents(table):
     assert find_leaks(docs, table(BENCHMARK, [(7, QUESTION)])).collect() == []
 
 
+def test_short_items_are_found_unedited_and_as_whole_words(table):
+    # Benchmark items and documents that are made up for the test.
+    items = ["Who wrote Hamlet?", "中国的首都是哪里？", "これは何ですか", "Paris", "?!", QUESTION]
+    cases = [
+        ("Who wrote Hamlet?", 0, "Who wrote Hamlet"),
+        ("Tell me WHO  wrote hamlet and why", 0, "WHO  wrote hamlet"),
+        ("Who wrote hamlets? And who wrote Hamlet?", 0, "who wrote Hamlet"),
+        ("请问中国的首都是哪里呢？北京。", 1, "中国的首都是哪里"),
+        ("先生、これは何ですかと聞いた。", 2, "これは何ですか"),
+        ("Paris", 3, "Paris"),
+        ("Is it Paris or Rome?\r\n - PARIS!\r\nRight.", 3, "PARIS"),
+        (f"x{QUESTION}", 5, QUESTION[:-1]),
+    ]
+    clean = ["Who wrote", "Hamlet?", "Who wrote Hamlets", "Anywho wrote Hamlet", "Who wrote Hamlit"]
+    clean += ["Paris in May", "We left Paris", "Parish", "中国的首都是北京", "?!", "", None]
+    rows = list(enumerate([text for text, _, _ in cases] + clean))
+    docs = table("doc_id long, text string", rows).coalesce(1)
+    benchmark = table(BENCHMARK, list(enumerate(items)))
+    assert bag(find_leaks(docs, benchmark)) == bag(
+        [
+            (doc_id, item_id, 0, text.index(span), text.index(span) + len(span))
+            for doc_id, (text, item_id, span) in enumerate(cases)
+        ]
+    )
+    assert bag(drop_contaminated(docs, benchmark)) == bag(rows[len(cases) :])
+
+
 def test_odd_rows_on_both_sides(documents, table):
     leaking = [(1, f"{LONG_TEXT} {QUESTION}"), (None, QUESTION * 300), (2, QUESTION), (2, QUESTION)]
     items = [(7, QUESTION), (7, QUESTION), (None, QUESTION), (8, None), (9, ""), (10, "the")]
