@@ -5,11 +5,13 @@ it, and a change of label between neighbours has a learned cost. Forward-backwar
 probability of being good; their mean, weighted by length, is the quality of the document.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowcast.llm.chains import continues, forward_backward, sigmoid
@@ -18,6 +20,9 @@ from stowcast.llm.groups import binary_labels, sampled_texts
 from stowcast.llm.line_features import FEATURES, Lines, with_neighbours
 from stowcast.llm.ragged import from_lists, row_numbers, row_sums, to_lists, to_structs
 from stowcast.llm.tasks import map_text
+from stowcast.operators.joins import broadcast_if_small
+from stowcast.sources.scratch import materialize
+from stowcast.sources.tables import local_table
 
 _SHARE_OF_TEXT = FEATURES.index("share_of_text")
 
@@ -63,6 +68,7 @@ def _line_labels(
     """
     inherited = good[row_numbers(bounds)]
     design = np.column_stack([design, np.ones(len(design))])
+    shares = shares / row_sums(shares, bounds)[row_numbers(bounds)]
     # Both labels get the same total weight, so that the rarer one is not explained away.
     documents = np.where(inherited, good.sum(), (~good).sum())
     weights = shares * len(good) / (2 * documents)
@@ -107,20 +113,49 @@ def _flat_features(texts: pa.Array) -> pa.Array:
     return to_lists(lines.features.ravel(), lines.bounds * len(FEATURES))
 
 
+def _allot_lines(sizes: list[tuple[int, int, int]], budget: int) -> Iterator[tuple[int, int]]:
+    """``doc_id, lines to take`` for ``doc_id, label, lines`` in turn, within each label's budget.
+
+    A document that would alone take most of the budget gets an even share of it, so it neither
+    crowds out the others nor is lost to a label that has no others. The rest are taken whole; one
+    that no longer fits leaves its room to those after it.
+    """
+    documents, used = Counter(label for _, label, lines in sizes if lines), Counter()
+    for doc_id, label, lines in sizes:
+        if 2 * lines > budget:
+            lines = min(lines, max(budget // documents[label], 1))
+        if used[label] + lines <= budget:
+            used[label] += lines
+            yield doc_id, lines
+
+
+def _training_lines(sample: DataFrame, budget: int) -> DataFrame:
+    """``doc_id, label, features`` of at most ``budget`` lines per label."""
+    flat_features = map_text(_flat_features, "array<double>")
+    described = materialize(sample.select("doc_id", "label", flat_features.alias("features")))
+    width, draw = len(FEATURES), F.xxhash64("doc_id")
+    lines = (F.size("features") / width).cast("int")
+    sizes = sorted(described.select(draw, "doc_id", "label", lines).collect())
+    allotted = list(_allot_lines([row[1:] for row in sizes], budget))
+    counts = local_table(sample.sparkSession, allotted, "doc_id long, taken int")
+
+    # A share is a run of lines from anywhere in its document, so that they keep their neighbours.
+    first = F.pmod(draw, lines - F.col("taken") + 1).cast("int")
+    run = F.slice("features", first * width + 1, F.col("taken") * width)
+    chosen = described.join(broadcast_if_small(counts, len(allotted)), "doc_id")
+    return chosen.select("doc_id", "label", run.alias("features"))
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> LineField:
-    """Fit on a bounded sample of the whole documents that ``labels`` marks with ``quality`` 0 or 1.
+    """Fit on a bounded sample of the documents that ``labels`` marks with ``quality`` 0 or 1.
 
     Null and contradictory labels are ignored. Without any, every line is good with odds of one.
     """
     known = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = sampled_texts(docs, known, "label", settings.documents_per_label)
-    flat_features = map_text(_flat_features, "array<double>")
-    described = sample.select("doc_id", "label", flat_features.alias("features"))
-    so_far = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    counted = described.withColumn("lines", F.sum(F.size("features")).over(so_far) / len(FEATURES))
-    rows = counted.where(F.col("lines") <= settings.lines_per_label).toArrow().sort_by("doc_id")
+    rows = _training_lines(sample, settings.lines_per_label).toArrow().sort_by("doc_id")
 
     values, bounds = from_lists(rows["features"].combine_chunks())
     features, good = values.reshape(-1, len(FEATURES)), rows["label"].to_numpy() == 1

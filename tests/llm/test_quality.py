@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stowcast.llm.line_features import FEATURES, Lines
 from stowcast.llm.quality import QualitySettings, fit_quality_model, score_quality
@@ -55,6 +56,33 @@ def test_held_out_documents_are_told_apart(documents, model):
     assert {row.doc_id: row.score >= 0.3 for row in scores} == {row[0]: row[2] for row in rows}
 
 
+def long_junk(seed: int) -> str:
+    return "\n".join(junk(n) for n in range(seed, seed + 300))
+
+
+def rejected_after_long_junk(documents, table, rows: list[tuple], held_out: list[tuple]) -> list:
+    """The labels of the rejected texts, when a bad one over the line budget is drawn first."""
+    ids = table("doc_id long", [(n,) for n in range(2000, 12_000)])
+    rows = [*rows, (ids.orderBy(F.xxhash64("doc_id")).first().doc_id, long_junk(0), 0)]
+    labels = table(LABELS, [(doc_id, label) for doc_id, _, label in rows])
+    docs = documents([row[:2] for row in rows])
+    model = fit_quality_model(docs, labels, QualitySettings(lines_per_label=1000))
+    scored = score_quality(documents([row[:2] for row in held_out]), model)
+    scores = dict(scored.select("doc_id", "score").collect())
+    return [label for doc_id, _, label in held_out if scores[doc_id] < 0.3]
+
+
+def test_a_document_over_the_line_budget_does_not_push_out_the_others(documents, table):
+    rows, held_out = labelled(range(240)), labelled(range(1000, 1100))
+    assert rejected_after_long_junk(documents, table, rows, held_out) == [0] * 25
+
+
+def test_a_label_whose_only_document_is_over_the_line_budget_is_still_learned(documents, table):
+    good = [row for row in labelled(range(340)) if row[2]]
+    held_out = [*good[180:], (1000, long_junk(400), 0)]
+    assert rejected_after_long_junk(documents, table, good[:180], held_out) == [0]
+
+
 def test_the_score_is_the_mean_of_the_lines_weighted_by_length(documents, model):
     text = f"{prose(1, 90, lines=3)}\n\n{junk(1, lines=2)}"
     (row,) = score_quality(documents([(1, text)]), model).collect()
