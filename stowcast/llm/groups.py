@@ -23,11 +23,13 @@ def with_group_values(
     """Add aggregates over the rows of each non-null ``key``, as a window over the key would.
 
     A window sends a key's rows to one task. Here they are aggregated before the shuffle, and
-    the result goes back to each of the salted parts in which the key has rows.
+    the result goes back to each of the salted parts in which the key has rows. It is never
+    broadcast, since Spark's estimate of its size leaves out those parts.
     """
     salted = rows.withColumn("_salt", salt(*spread_by))
     values = salted.groupBy(key).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
-    return salted.join(values.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+    per_part = values.withColumn("_salt", F.explode("_salt")).hint("merge")
+    return salted.join(per_part, [key, "_salt"]).drop("_salt")
 
 
 def without_repeats(stored: DataFrame, key: list[str]) -> DataFrame:

@@ -8,6 +8,9 @@ makes chance collisions rare even among billions of documents.
 
 Equal fingerprints are one node, so copies cost nothing. Signatures that very many fingerprints
 share are not joined with themselves; their members are linked exactly by another way.
+
+Spark takes an exploded table to be about as small as it was before, and would broadcast millions
+of rows through the driver. So every join of exploded rows asks for a merge join.
 """
 
 from collections.abc import Collection
@@ -131,7 +134,7 @@ def _verified_pairs(signatures: DataFrame, max_distance: int) -> DataFrame:
     left = signatures.where(whole | ~F.col("side")).withColumnRenamed("fingerprint", "left")
     right = signatures.where(whole | F.col("side")).withColumnRenamed("fingerprint", "right")
     distance = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-    pairs = left.drop("side").join(right.drop("side"), ["variant", "rest"])
+    pairs = left.drop("side").join(right.drop("side").hint("merge"), ["variant", "rest"])
     return pairs.where(distance.between(1, max_distance)).select("left", "right")
 
 
@@ -151,7 +154,8 @@ def _links_through_midpoints(nodes: DataFrame, max_distance: int) -> DataFrame:
 
     inner = max_distance // 2
     least = around(inner).groupBy("midpoint").agg(F.min("left").alias("right"))
-    return around(max_distance - inner).join(least, "midpoint").select("left", "right")
+    links = around(max_distance - inner).join(least.hint("merge"), "midpoint")
+    return links.select("left", "right")
 
 
 def near_links(nodes: DataFrame, max_distance: int = 2, max_bucket: int = 128) -> DataFrame:
@@ -199,7 +203,7 @@ def near_duplicates(
     first_id = F.min("first_id").alias("component_id")
     named = with_group_values(materialize(rooted), "root", ["fingerprint"], first_id)
     lookup = named.select("fingerprint", F.explode("salts").alias("salt"), "component_id")
-    grouped = rows.join(lookup, ["fingerprint", "salt"])
+    grouped = rows.join(lookup.hint("merge"), ["fingerprint", "salt"])
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 

@@ -76,6 +76,15 @@ def test_a_crowd_is_linked_without_making_its_pairs(table):
     assert near_links(crowd, max_distance=2).count() <= (midpoints + single_bit_neighbours) * 4096
 
 
+@pytest.mark.parametrize("max_bucket", [2, 999], ids=["crowded", "sparse"])
+def test_signatures_and_midpoints_are_never_broadcast(table, max_bucket):
+    nodes = table("fingerprint long", [(bits,) for bits in range(64)])
+    links = near_links(nodes, max_bucket=max_bucket)
+    assert links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("BroadcastHashJoin .* Inner", plan)
+
+
 def test_components_of_a_long_path_a_hub_and_a_ring(table):
     path = random.Random(1).sample(range(-40, 40), 80)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400))]
