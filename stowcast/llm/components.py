@@ -2,14 +2,17 @@
 
 Each round is a few aggregations and salted joins on the edges, so neither a huge component nor a
 node with very many neighbours gathers in one task. The rounds needed grow with the logarithm of
-a component's size, and each is checkpointed.
+a component's size.
+
+Each round ends in a Parquet table. A checkpoint would pass on its estimated size, which every join
+multiplies, until the driver holds numbers of millions of digits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowcast.llm.groups import with_group_values
-from stowcast.sources.scratch import materialize
+from stowcast.sources.scratch import materialize, materialize_by_column
 
 
 def _edge(node: str, other: str) -> Column:
@@ -54,7 +57,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the least node of a component. Roots themselves, like unlinked nodes, have no row.
     """
     ends = [F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other")]
-    edges = materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    between_two = links.where(F.col("left") != F.col("right"))
+    edges = materialize_by_column(between_two.select(*ends).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_stars(materialize(_large_stars(edges))))
+        edges = materialize_by_column(_small_stars(materialize(_large_stars(edges))))
     return edges.withColumnRenamed("other", "root")

@@ -196,7 +196,7 @@ def near_duplicates(
             F.min("doc_id").alias("first_id"), F.collect_set("salt").alias("salts")
         )
     )
-    roots = connected_components(near_links(nodes, max_distance, max_bucket))
+    roots = connected_components(near_links(nodes, max_distance, max_bucket)).hint("merge")
     rooted = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         *nodes.columns, F.coalesce("root", "fingerprint").alias("root")
     )

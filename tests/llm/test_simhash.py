@@ -94,6 +94,11 @@ def test_components_of_a_long_path_a_hub_and_a_ring(table):
     assert bag(result) == bag([(node, root) for node, root in roots.items() if node != root])
 
 
+def test_the_estimated_size_of_components_stays_realistic_on_a_path(table):
+    roots = connected_components(table("left long, right long", [(n, n + 1) for n in range(8)]))
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def near_copies() -> list[tuple]:
     originals = [prose(seed, 900) for seed in range(4)]
     return [(n, f"{originals[n % 4]} {prose(n, n // 4)}") for n in range(60)]
