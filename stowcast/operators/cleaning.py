@@ -20,6 +20,7 @@ from stowcast.functions.conditions import any_of
 from stowcast.operators.joins import broadcast_if_small
 from stowcast.schema import MEASURES, SERIES_KEYS, SHIP_DATE, SHIPMENT_KEY, SOURCE_FILE
 from stowcast.sources.scratch import materialize
+from stowcast.sources.tables import prefer_small_splits
 
 REJECTION_REASONS = ("missing", "blank_key", "negative")
 
@@ -118,6 +119,7 @@ def _collapse_repeats(typed: DataFrame, *also_by: str) -> DataFrame:
     depend on row order. Copies are combined map-side, and the shuffle key includes the time
     and amounts, so neither a much-resent line nor a large series makes a hot partition.
     """
+    prefer_small_splits(typed.sparkSession)
     keys = [*SHIPMENT_KEY, *also_by]
     extras = [name for name in typed.columns if name not in keys]
     extras.sort(key=lambda name: name != SOURCE_FILE)
