@@ -79,6 +79,13 @@ def model_frame(
     return features.model_frame(weekly, holiday_calendar(spark, data_dir), target, settings)
 
 
+def model_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The one-week training table of each measure. The weekly demand is validated once for all."""
+    weekly = require_weekly(weekly_demand(spark, data_dir))
+    calendar, settings = holiday_calendar(spark, data_dir), STANDARD.features
+    return {name: features.model_frame(weekly, calendar, name, settings) for name in MEASURES}
+
+
 def horizon_safe_frame(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """The stored quantity training table for a longer horizon, straight from raw shipments."""
     settings = job_settings(spark, data_dir).with_horizon(horizon)

@@ -1,9 +1,14 @@
-"""How often the jobs that fit models go over their rows, on a made-up seasonal panel."""
+"""How often the jobs that fit models go over their rows. The panel is made up."""
 
 from dataclasses import replace
+from unittest.mock import Mock
+
+import pytest
 
 from stowcast.models import boosting, forecaster
+from stowcast.operators import rules
 from stowcast.plans.train import train
+from stowcast.queries import forecasts
 from stowcast.schema import WEEKLY_SCHEMA
 from stowcast.settings import ModelSettings, ValidationSettings
 from tests.samples import seasonal_panel, week
@@ -21,3 +26,22 @@ def test_the_holdout_model_is_fitted_in_the_jobs_of_its_folds(spark, table, sett
     settings = replace(settings, validation=ValidationSettings(week(70), folds=2), model=model)
     train(spark, settings, table(WEEKLY_SCHEMA, seasonal_panel(series_count=5, weeks=75)))
     assert together == [[56 * 5, 57 * 5, 58 * 5]]
+
+
+@pytest.fixture
+def validations_before_fitting(spark, small_data, monkeypatch):
+    """How often a query validates the weekly rows on its way to the fits."""
+    check = Mock(wraps=rules.check_weekly)
+    monkeypatch.setattr(rules, "check_weekly", check)
+    monkeypatch.setattr(forecaster, "fit_forecasters", Mock(side_effect=InterruptedError))
+
+    def count(query) -> int:
+        with pytest.raises(InterruptedError):
+            query(spark, small_data)
+        return len(check.call_args_list)
+
+    return count
+
+
+def test_a_batch_forecast_validates_once_for_both_models(validations_before_fitting):
+    assert validations_before_fitting(forecasts.batch_forecast) == 1
