@@ -84,15 +84,19 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str, target: str = "total_qty") -> DataFrame:
     """A model's one-week-ahead forecast of every holdout row."""
-    frame = materialize_by_column(model_frame(spark, data_dir, target))
-    return evaluation.evaluate_holdout(frame, target, STANDARD).predictions
+    return _holdout_predictions(model_frame(spark, data_dir, target), target)
+
+
+def _holdout_predictions(frame: DataFrame, target: str) -> DataFrame:
+    return evaluation.evaluate_holdout(materialize_by_column(frame), target, STANDARD).predictions
 
 
 def plan_from_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning job on the holdout forecasts of both models, instead of published ones."""
+    frames = model_frames(spark, data_dir)
 
     def fit_and_predict(target: str) -> DataFrame:
-        return materialize(holdout_predictions(spark, data_dir, target))
+        return materialize(_holdout_predictions(frames[target], target))
 
     predictions = run_together(spark, [partial(fit_and_predict, target) for target in MEASURES])
     weekly, views = weekly_demand(spark, data_dir), load_table(spark, data_dir, "planner_views")

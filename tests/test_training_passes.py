@@ -45,3 +45,7 @@ def validations_before_fitting(spark, small_data, monkeypatch):
 
 def test_a_batch_forecast_validates_once_for_both_models(validations_before_fitting):
     assert validations_before_fitting(forecasts.batch_forecast) == 1
+
+
+def test_planning_validates_once_for_both_models(validations_before_fitting):
+    assert validations_before_fitting(forecasts.plan_from_trained_models) == 1
