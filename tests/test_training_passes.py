@@ -49,3 +49,7 @@ def test_a_batch_forecast_validates_once_for_both_models(validations_before_fitt
 
 def test_planning_validates_once_for_both_models(validations_before_fitting):
     assert validations_before_fitting(forecasts.plan_from_trained_models) == 1
+
+
+def test_the_earlier_deliveries_are_validated_once_for_both_models(validations_before_fitting):
+    assert validations_before_fitting(forecasts.rescore_late_shipments) == 1
