@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from stowcast.models import boosting, forecaster
@@ -11,6 +13,8 @@ from stowcast.plans.train import train
 from stowcast.queries import forecasts
 from stowcast.schema import WEEKLY_SCHEMA
 from stowcast.settings import ModelSettings, ValidationSettings
+from stowcast.sources.scratch import materialize_by_column
+from tests.comparison import assert_same_rows
 from tests.samples import seasonal_panel, week
 
 
@@ -53,3 +57,14 @@ def test_planning_validates_once_for_both_models(validations_before_fitting):
 
 def test_the_earlier_deliveries_are_validated_once_for_both_models(validations_before_fitting):
     assert validations_before_fitting(forecasts.rescore_late_shipments) == 1
+
+
+def test_a_materialized_table_builds_dictionaries_for_keys_but_not_for_amounts(table):
+    rows = [(week(number), "C", "B", "W", 1.5, 2.5) for number in range(200)]
+    weekly = table(WEEKLY_SCHEMA, rows).coalesce(1)
+    stored = materialize_by_column(weekly)
+    (path,) = stored.inputFiles()
+    columns = pq.read_metadata(urlparse(path).path).row_group(0).to_dict()["columns"]
+    by_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
+    assert by_dictionary["brand"] and not by_dictionary["total_qty"]
+    assert_same_rows(stored, weekly)
