@@ -124,6 +124,16 @@ def model_frame(
     return frame.select(*(name for name in frame.columns if name not in history), *history)
 
 
+def model_frame_before(
+    weekly: DataFrame, calendar: DataFrame, target: str, settings: FeatureSettings, before: date
+) -> DataFrame:
+    """The model frame's rows before a date, without sorting the later weeks.
+
+    Features only look back, but Spark cannot tell, and would not filter ahead of their window.
+    """
+    return model_frame(weekly.where(week_before(before)), calendar, target, settings)
+
+
 def latest_rows(weekly: DataFrame, count: int) -> DataFrame:
     """Each series' last ``count`` rows. Spark drops the older ones before the shuffle."""
     newest_first = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc(WEEK))

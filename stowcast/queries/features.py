@@ -79,6 +79,13 @@ def model_frame(
     return features.model_frame(weekly, holiday_calendar(spark, data_dir), target, settings)
 
 
+def training_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """The rows of :func:`model_frame` before the standard split date. All weeks are validated."""
+    weekly = require_weekly(weekly_demand(spark, data_dir))
+    calendar, split_date = holiday_calendar(spark, data_dir), STANDARD.validation.split_date
+    return features.model_frame_before(weekly, calendar, target, STANDARD.features, split_date)
+
+
 def model_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The one-week training table of each measure. The weekly demand is validated once for all."""
     weekly = require_weekly(weekly_demand(spark, data_dir))

@@ -7,10 +7,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from stowcast.functions.dates import week_before
 from stowcast.models import boosting, forecaster
 from stowcast.operators import rules
 from stowcast.plans.train import train
-from stowcast.queries import forecasts
+from stowcast.queries import features, forecasts
+from stowcast.queries.presets import STANDARD
 from stowcast.schema import WEEKLY_SCHEMA
 from stowcast.settings import ModelSettings, ValidationSettings
 from stowcast.sources.scratch import materialize_by_column
@@ -68,3 +70,22 @@ def test_a_materialized_table_builds_dictionaries_for_keys_but_not_for_amounts(t
     by_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
     assert by_dictionary["brand"] and not by_dictionary["total_qty"]
     assert_same_rows(stored, weekly)
+
+
+@pytest.mark.parametrize(
+    "query, target",
+    [(forecasts.next_week_capacity_plan, "total_cbm"), (forecasts.recursive_forecast, "total_qty")],
+)
+def test_an_outlook_trains_on_all_earlier_rows_without_sorting_the_later_ones(
+    spark, small_data, monkeypatch, capsys, configure, query, target
+):
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    store = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(forecasts, "materialize_by_column", store)
+    with pytest.raises(InterruptedError):
+        query(spark, small_data)
+    (train_rows,) = store.call_args.args
+    train_rows.explain()
+    assert "LessThan(week_start" in capsys.readouterr().out
+    frame = features.model_frame(spark, small_data, target)
+    assert_same_rows(train_rows, frame.where(week_before(STANDARD.validation.split_date)))
