@@ -55,7 +55,7 @@ def validated_weekly_series(
     fault_counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
     weekly = materialize(weekly_series(cleaned, *more_aggregates, *fault_counts))
 
-    weekly_rules = rules.weekly_rules(WEEK, min_span_days, known_unique=True)
+    weekly_rules = rules.weekly_rules(WEEK, min_span_days)
     in_shipments, in_weeks = weekly.agg(
         F.struct(*(F.sum(name).alias(name) for name in faults)),
         F.struct(*(count.alias(name) for name, count in weekly_rules.items())),

@@ -15,21 +15,16 @@ from stowcast.functions.cells import date_of
 from stowcast.functions.conditions import all_present, any_of
 from stowcast.functions.dates import is_monday
 from stowcast.operators.cleaning import rejection_reason, type_lines
-from stowcast.schema import (
-    MEASURES,
-    SERIES_KEYS,
-    SHIP_DATE,
-    SHIPMENT_KEY,
-    WEEK,
-    WEEKLY_COLUMNS,
-    WEEKLY_KEY,
-)
+from stowcast.schema import MEASURES, SERIES_KEYS, SHIP_DATE, SHIPMENT_KEY, WEEK, WEEKLY_COLUMNS
 
 # What a missing key looks like once some tool has turned it into text.
 PLACEHOLDER_KEYS = ("", "nan", "NaN", "NAN")
 
 ONE_YEAR_DAYS = 365
 
+# A stretch has as many weeks as a long has bits.
+_STRETCH_DAYS = 64 * 7
+
 
 def _has_negative_measure() -> Column:
     return any_of(F.col(name).try_cast("double") < 0 for name in MEASURES)
@@ -70,32 +65,57 @@ def check_cleaning(lines: DataFrame) -> DataFrame:
     return _one_row_per_rule(counts, list(stages["typed"]), "stage")
 
 
+def _is_short_span(first: Column, last: Column, min_span_days: int) -> Column:
+    return F.zeroifnull(F.datediff(last, first)) < min_span_days
+
+
 @cache
-def weekly_rules(week_column: str, min_span_days: int, known_unique: bool) -> Mapping[str, Column]:
+def weekly_rules(week_column: str, min_span_days: int) -> Mapping[str, Column]:
     """Per rule of a weekly table: its number of violations, as an aggregate.
 
-    ``week_column`` holds the weeks as dates. ``known_unique`` spares the shuffle that finds
-    repeated keys, for a table that was just grouped by week and series.
+    ``week_column`` holds the weeks as dates. Keys count as unique, as they are in a table that
+    was just grouped by week and series; :func:`check_weekly` finds repeated ones.
     """
     week = F.col(week_column)
-    # Inside a struct, nulls compare as equal instead of being skipped.
-    surplus = F.count("*") - F.count_distinct(F.struct(*WEEKLY_KEY))
     return {
         "empty_table": F.count("*") == 0,
         "unparseable_week": F.count_if(week.isNull()),
         "not_monday": F.count_if(~is_monday(week)),
         "negative_measure": F.count_if(_has_negative_measure()),
-        "duplicate_key": F.lit(0) if known_unique else surplus,
-        "short_span": F.zeroifnull(F.datediff(F.max(week), F.min(week))) < min_span_days,
+        "duplicate_key": F.lit(0),
+        "short_span": _is_short_span(F.min(week), F.max(week), min_span_days),
         "null_key": F.count_if(~all_present(SERIES_KEYS)),
     }
 
 
 def check_weekly(weekly: DataFrame, min_span_days: int = 0) -> DataFrame:
-    """The violations of the seven rules of a weekly table, whose weeks may be dates or text."""
+    """The violations of the seven rules of a weekly table, whose weeks may be dates or text.
+
+    Each task marks the dates that a series has in a stretch of weeks as the bits of one number.
+    Repeated keys are counted exactly from these, without shuffling every row. Weeks of other
+    types are compared as they are written.
+    """
     require_columns(weekly.columns, WEEKLY_COLUMNS, "the weekly table")
     parsed = weekly.withColumn("parsed_week", date_of(weekly, WEEK))
-    return count_violations(parsed, weekly_rules("parsed_week", min_span_days, known_unique=False))
+    week, day = F.col("parsed_week"), F.unix_date("parsed_week")
+    has_dates = weekly.select(WEEK).dtypes[0][1] == "date"
+    stretch = [F.floor(day / _STRETCH_DAYS), F.pmod(day, 7)] if has_dates else [WEEK]
+    place = (F.pmod(day, _STRETCH_DAYS) / 7).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    # Rows without a date leave no mark, and those of one group all have the same key.
+    surplus = F.count("*") - F.coalesce(F.bit_count(marks), F.lit(1))
+
+    rules = {**weekly_rules("parsed_week", min_span_days), "duplicate_key": surplus}
+    of_whole_table = {
+        "empty_table": F.count("*") == 0,
+        "short_span": _is_short_span(F.min("first_week"), F.max("last_week"), min_span_days),
+    }
+    stretches = parsed.groupBy(*SERIES_KEYS, *stretch).agg(
+        F.min(week).alias("first_week"),
+        F.max(week).alias("last_week"),
+        *(count.alias(name) for name, count in rules.items() if name not in of_whole_table),
+    )
+    return count_violations(stretches, {name: F.sum(name) for name in rules} | of_whole_table)
 
 
 def count_violations(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

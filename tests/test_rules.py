@@ -1,5 +1,8 @@
 """The rules of cleaned and weekly tables. The violations are made up for the tests."""
 
+import re
+from datetime import date, timedelta
+
 import pytest
 
 from stowcast.errors import InvalidDataError
@@ -81,3 +84,18 @@ def test_a_rollup_of_nothing_is_refused(table):
 def test_absent_columns_are_named(table):
     with pytest.raises(InvalidDataError, match="brand, total_cbm"):
         rules.check_weekly(table(UPLOADS, [SOUND]).drop("brand", "total_cbm"))
+
+
+def test_repeated_keys_are_counted_exactly_on_any_day_and_with_nulls(table):
+    days = [None, *(date(1970, 1, 1) + timedelta(offset) for offset in range(-500, 500))]
+    rows = [(day, *keys, 1.0, 1.0) for day in days for keys in (TEA, (None, "LEAF", "W1"))]
+    copies = rows[::3] + rows[:40]
+    checked = rules.check_weekly(table(WEEKLY_SCHEMA, rows + copies).repartition(3))
+    assert dict(rows_of(checked, "rule_name", "violations"))["duplicate_key"] == len(copies)
+
+
+def test_dated_weekly_rows_are_checked_without_shuffling_each_week(table, capsys):
+    rules.check_weekly(table(WEEKLY_SCHEMA, weekly_rows([1] * 70))).explain()
+    plan = capsys.readouterr().out
+    (shuffle,) = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert "week_start" not in shuffle and "distinct" not in plan
